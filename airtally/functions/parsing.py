@@ -40,18 +40,24 @@ def is_header(value: Column | str = "value") -> Column:
     return _col(value).startswith(HEADER_PREFIX)
 
 
-def split_fields(value: Column | str = "value") -> Column:
-    """All comma-separated fields, trailing empty ones kept."""
-    return F.split(_col(value), ",", -1)
+def split_fields(value: Column | str = "value", upto: int | None = None) -> Column:
+    """Comma-separated fields, trailing empty ones kept.
+
+    With ``upto``, only fields 0..upto are split off (the rest of the line
+    stays in one last element), which saves work when a query reads only the
+    first fields of a long line.
+    """
+    return F.split(_col(value), ",", -1 if upto is None else upto + 2)
 
 
 def field_count(value: Column | str = "value") -> Column:
     """Number of fields after dropping trailing empty ones (Java ``split``).
 
-    Counted as commas + 1 of the value with its trailing commas removed, so no
-    second array is built; a value that is empty after that has no fields.
+    Counted as commas + 1 of the value with its trailing commas trimmed, so
+    no regular expression or second array is needed; a value that is empty
+    after that has no fields.
     """
-    stripped = F.regexp_replace(_col(value), r",+\z", "")
+    stripped = F.rtrim(_col(value), F.lit(","))
     commas = F.length(stripped) - F.length(F.replace(stripped, F.lit(","), F.lit("")))
     return F.when(stripped == "", F.lit(0)).otherwise(commas + 1).cast("int")
 

@@ -46,3 +46,16 @@ def with_ratio(df: DataFrame, num: str, den: str, name: str = "ratio") -> DataFr
 def with_log10(df: DataFrame, column: str, name: str = "popularity") -> DataFrame:
     """Base-10 logarithm of a count; null for zero."""
     return df.withColumn(name, F.log10(F.nullif(F.col(column), F.lit(0))))
+
+
+def valid_count(df: DataFrame, keys: list[str], valid: Column,
+                name: str = "flights") -> DataFrame:
+    """Rows per key among those where ``valid`` holds; keys with none are dropped.
+
+    Validation is folded into the aggregate instead of a filter before it. A
+    filter on parsed fields would be pushed down to the raw lines and re-parse
+    each line once per checked field; here each line is parsed once, in the
+    projection feeding the map-side partial aggregate.
+    """
+    return (df.groupBy(*keys).agg(F.count(F.when(valid, F.lit(1))).alias(name))
+            .where(F.col(name) > 0))

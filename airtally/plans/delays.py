@@ -31,9 +31,16 @@ MIN_FIELDS_CARRIER = 9
 
 
 def _rates(parsed: DataFrame, keys: list[str], threshold: int, delay: str,
-           counted=None) -> DataFrame:
+           counted=None, valid=None) -> DataFrame:
+    """total, delayed and ratio per key. Strict validation (``valid``) is
+    folded into the counts, and keys with no valid line are dropped, so each
+    line is parsed once (see ``valid_count``)."""
     d = arrival_delay("arr_time", "sched_arr_time", delay)
+    if valid is not None:
+        counted = F.when(valid, F.lit(1))
     counts = conditional_count(parsed, keys, d >= threshold, counted=counted)
+    if valid is not None:
+        counts = counts.where(F.col("total") > 0)
     return with_ratio(counts, "delayed", "total")
 
 
@@ -49,11 +56,10 @@ def delay_rate_by_weekday(lines: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     parsed = parse_lines(lines, profile,
                          names=["month", "day", "dow", "arr_time", "sched_arr_time"])
     if profile == STRICT:
-        parsed = parsed.where(
-            (F.col("n_fields") >= MIN_FIELDS_WEEKDAY) & F.col("month").isNotNull()
-            & F.col("day").isNotNull() & F.col("dow").isNotNull()
-            & F.col("arr_time").isNotNull() & F.col("sched_arr_time").isNotNull())
-        return _rates(parsed, ["month", "dow"], threshold, delay)
+        valid = ((F.col("n_fields") >= MIN_FIELDS_WEEKDAY) & F.col("month").isNotNull()
+                 & F.col("day").isNotNull() & F.col("dow").isNotNull()
+                 & F.col("arr_time").isNotNull() & F.col("sched_arr_time").isNotNull())
+        return _rates(parsed, ["month", "dow"], threshold, delay, valid=valid)
     return _rates(parsed, ["month", "dow"], threshold, delay, counted=F.col("day"))
 
 
@@ -72,11 +78,10 @@ def delay_rate_by_carrier_month(lines: DataFrame, threshold: int = DEFAULT_THRES
     sched_arr_time strict integers, carrier non-empty."""
     parsed = parse_lines(lines, STRICT,
                          names=["month", "day", "arr_time", "sched_arr_time", "carrier"])
-    parsed = parsed.where(
-        (F.col("n_fields") >= MIN_FIELDS_CARRIER) & F.col("month").isNotNull()
-        & F.col("day").isNotNull() & F.col("arr_time").isNotNull()
-        & F.col("sched_arr_time").isNotNull() & F.col("carrier").isNotNull())
-    return _rates(parsed, ["month", "carrier"], threshold, delay)
+    valid = ((F.col("n_fields") >= MIN_FIELDS_CARRIER) & F.col("month").isNotNull()
+             & F.col("day").isNotNull() & F.col("arr_time").isNotNull()
+             & F.col("sched_arr_time").isNotNull() & F.col("carrier").isNotNull())
+    return _rates(parsed, ["month", "carrier"], threshold, delay, valid=valid)
 
 
 def write_weekday_rates(rates: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.parsing import LENIENT, STRICT, check_profile
-from airtally.operators.counting import with_log10
+from airtally.operators.counting import valid_count, with_log10
 from airtally.operators.legs import (INBOUND, OUTBOUND, TOTAL, airport_legs,
                                      direction_counts)
 from airtally.operators.ranking import top_k, top_k_per_group
@@ -80,8 +80,7 @@ def airport_counts(lines: DataFrame, directions: list[str],
         legs = parse_lines(lines, profile, names=["month", code]).select(
             "month", "n_fields", F.col(code).alias("airport"))
     if profile == STRICT:
-        legs = legs.where(_strict_leg(legs))
-        return legs.groupBy("month", "airport").agg(F.count(F.lit(1)).alias("flights"))
+        return valid_count(legs, ["month", "airport"], _strict_leg(legs))
     return legs.groupBy("month", "airport").agg(F.count("month").alias("flights"))
 
 
@@ -151,9 +150,11 @@ def carrier_popularity(lines: DataFrame, profile: str = STRICT) -> DataFrame:
     check_profile(profile)
     parsed = parse_lines(lines, profile, names=["month", "carrier"])
     if profile == STRICT:
-        parsed = parsed.where((F.col("n_fields") >= MIN_FIELDS_CARRIER)
-                              & F.col("month").isNotNull() & F.col("carrier").isNotNull())
-    counts = parsed.groupBy("month", "carrier").agg(F.count("month").alias("flights"))
+        counts = valid_count(parsed, ["month", "carrier"],
+                             (F.col("n_fields") >= MIN_FIELDS_CARRIER)
+                             & F.col("month").isNotNull() & F.col("carrier").isNotNull())
+    else:
+        counts = parsed.groupBy("month", "carrier").agg(F.count("month").alias("flights"))
     return with_log10(counts, "flights", "popularity")
 
 
@@ -172,8 +173,9 @@ def route_counts(lines: DataFrame, profile: str = STRICT) -> DataFrame:
     check_profile(profile)
     parsed = parse_lines(lines, profile, names=["origin", "dest"])
     if profile == STRICT:
-        parsed = parsed.where((F.col("n_fields") >= MIN_FIELDS_AIRPORTS)
-                              & F.col("origin").isNotNull() & F.col("dest").isNotNull())
+        return valid_count(parsed, ["origin", "dest"],
+                           (F.col("n_fields") >= MIN_FIELDS_AIRPORTS)
+                           & F.col("origin").isNotNull() & F.col("dest").isNotNull())
     return parsed.groupBy("origin", "dest").agg(F.count("origin").alias("flights"))
 
 
@@ -193,9 +195,9 @@ def busiest_routes(lines: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def monthly_arrivals(lines: DataFrame) -> DataFrame:
     """Strict arrivals per (month, dest), no cut; '01' and '1' are one month."""
     parsed = parse_lines(lines, STRICT, names=["month", "dest"])
-    valid = parsed.where((F.col("n_fields") >= MIN_FIELDS_AIRPORTS)
-                         & F.col("month").isNotNull() & F.col("dest").isNotNull())
-    return valid.groupBy("month", "dest").agg(F.count(F.lit(1)).alias("flights"))
+    return valid_count(parsed, ["month", "dest"],
+                       (F.col("n_fields") >= MIN_FIELDS_AIRPORTS)
+                       & F.col("month").isNotNull() & F.col("dest").isNotNull())
 
 
 def arrivals_line(arrivals: DataFrame) -> DataFrame:

@@ -49,18 +49,30 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                     "value"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that arrives in fewer splits than the session has
+    cores (a small file, or one Parquet row group) over all cores before
+    CPU-heavy parsing. Large inputs already scan in many splits and pass
+    through untouched, as do streams."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop header lines (those starting 'Year,Month,')."""
     return lines.where(~F.col("value").startswith(HEADER_PREFIX))
 
 
-def with_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Project the split fields and the field count of each line.
-
-    ``keep`` lists extra input columns to carry along (default: none).
-    """
+def with_fields(lines: DataFrame, keep: list[str] | None = None,
+                upto: int | None = None) -> DataFrame:
+    """Project the split fields (0..``upto``, default all) and the field
+    count of each line. ``keep`` lists input columns to carry along."""
     keep = keep or []
-    return lines.select(*keep, P.split_fields("value").alias("fields"),
+    return lines.select(*keep, P.split_fields("value", upto).alias("fields"),
                         P.field_count("value").alias("n_fields"))
 
 
@@ -87,8 +99,11 @@ def parse_lines(lines: DataFrame, profile: str = P.STRICT,
     only what it reads; ``keep`` carries input columns such as ``src_file``.
     """
     P.check_profile(profile)
+    lines = spread(lines)
     if skip_header:
         lines = without_headers(lines)
-    split = with_fields(lines, keep)
+    wanted = [i for i, (name, _) in enumerate(FLIGHT_COLUMNS)
+              if names is None or name in names]
+    split = with_fields(lines, keep, upto=max(wanted) if names is not None else None)
     return split.select(*(keep or []), *parse_columns("fields", profile, names),
                         "n_fields")
