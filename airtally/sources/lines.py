@@ -107,3 +107,14 @@ def parse_lines(lines: DataFrame, profile: str = P.STRICT,
     split = with_fields(lines, keep, upto=max(wanted) if names is not None else None)
     return split.select(*(keep or []), *parse_columns("fields", profile, names),
                         "n_fields")
+
+
+def read_flights(spark: SparkSession, path: str, profile: str = P.STRICT,
+                 header: bool = True) -> DataFrame:
+    """Typed on-time records (29 columns and ``n_fields``) from CSV files.
+
+    The schema is positional and explicit; nothing is inferred. With
+    ``header=True`` header lines are dropped; with ``header=False`` they are
+    read as data (and fail every strict integer test).
+    """
+    return parse_lines(read_text_lines(spark, path), profile, skip_header=header)

@@ -36,6 +36,6 @@ def test_word_count_matches_reference_sql(spark, request, folder):
 
 def test_word_count_keeps_case_punctuation_and_unicode_spaces(spark):
     docs = spark.createDataFrame(
-        [("The the. the\tThe\n",), (None,), ("a b  a\r\n\fa",), ("",)], "text string")
+        [("The the. the\tThe\n",), (None,), ("a\u00a0b  a\r\n\fa",), ("",)], "text string")
     got = {r.word: r.occurrences for r in text.word_count(docs).collect()}
-    assert got == {"The": 2, "the.": 1, "the": 1, "a b": 1, "a": 2}
+    assert got == {"The": 2, "the.": 1, "the": 1, "a\u00a0b": 1, "a": 2}
