@@ -28,10 +28,11 @@ def direction_counts(legs: DataFrame, keys: list[str], valid: Column,
     ``valid`` decides whether a leg exists; ``counted`` (default: every valid
     leg) decides whether it adds to the count.
     """
-    x = counted if counted is not None else F.lit(1)
-    ok = legs.where(valid)
+    # Validity is folded into the counts (keys with no valid leg dropped)
+    # rather than filtered first, so a line is parsed once (see valid_count).
+    x = F.when(valid, counted if counted is not None else F.lit(1))
     is_in = F.col("direction") == INBOUND
-    return ok.groupBy(*keys).agg(
+    return (legs.groupBy(*keys).agg(
         F.count(F.when(is_in, x)).alias(INBOUND),
         F.count(F.when(~is_in, x)).alias(OUTBOUND),
-        F.count(x).alias(TOTAL))
+        F.count(x).alias(TOTAL)).where(F.col(TOTAL) > 0))

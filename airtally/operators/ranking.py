@@ -37,3 +37,11 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Ascending total order on several columns (a range-partitioned sort)."""
     return df.orderBy(*keys)
+
+
+def top_by_value(df: DataFrame, by: str, k: int, tiebreak: list[str] | None = None,
+                 rank_col: str = "rank") -> DataFrame:
+    """The k rows with the largest ``by``, ties broken by ``tiebreak``
+    ascending, numbered 1..k."""
+    order = [F.desc(by)] + [F.asc(c) for c in (tiebreak or [])]
+    return top_k(df, order, k, rank_col)
