@@ -47,7 +47,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
     the answer is the normalised fixed point of the dangling-free iteration
     ``x = (1 - d) / N + d * P x``, so a step needs no global sum and several
     steps run unrolled in one job (``steps_per_job``) before the state is
-    written. Iteration stops when the L1 change of a step falls below
+    written, with Aitken extrapolation between jobs (the slow mode of this
+    iteration decays geometrically, which the extrapolation removes).
+    Iteration stops when the L1 change of a plain step falls below
     ``rel_tol * (1 - d) / N``; every rank is at least (1 - d) / N, so each
     ends within about ``rel_tol * d / (1 - d)`` relative of the fixed point.
     ``max_iter`` is a safety stop. Joins are left to the optimizer, which
@@ -76,16 +78,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
     x = _step(nodes.select("airport", F.lit(1.0 / n).alias("r")))
     done = 0
     while done < max_iter:
-        prev = x
-        for _ in range(max(1, min(steps_per_job, max_iter - done)) - 1):
-            prev = advance(prev)
+        steps = max(3, min(steps_per_job, max_iter - done))
+        older = x
+        for _ in range(steps - 2):
+            older = advance(older)
+        prev = advance(older)
         last = advance(prev)
-        done += max(1, min(steps_per_job, max_iter - done))
-        x = _step(last.join(prev.withColumnRenamed("r", "_old"), "airport").select(
-            "airport", "r", F.abs(F.col("r") - F.col("_old")).alias("_d")))
+        done += steps
+        # Componentwise Aitken extrapolation from the last three iterates,
+        # used only where a component converges monotonically (ratio of
+        # successive changes in (0, 1)); it gives the next job a better
+        # starting point, while convergence is judged on the plain step.
+        a = F.col("r") - F.col("_r1")
+        b = F.col("_r1") - F.col("_r2")
+        ratio = F.try_divide(a, b)
+        smooth = (ratio > 0) & (ratio < 1) & (a != b)
+        x = _step(last.join(prev.withColumnRenamed("r", "_r1"), "airport")
+                  .join(older.withColumnRenamed("r", "_r2"), "airport")
+                  .select("airport", "r",
+                          F.when(smooth, F.col("r") - F.try_divide(a * a, a - b))
+                          .otherwise(F.col("r")).alias("_next"),
+                          F.abs(a).alias("_d")))
         if x.agg(F.sum("_d")).first()[0] < tol:
+            x = x.select("airport", "r")
             break
-        x = x.select("airport", "r")
+        x = x.select("airport", F.col("_next").alias("r"))
     total = x.agg(F.sum("r")).first()[0]
     return x.select("airport", (F.col("r") / F.lit(total)).alias("pagerank"))
 

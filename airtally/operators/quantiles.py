@@ -10,7 +10,7 @@ middle positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,25 @@ def exact_median(df: DataFrame, keys: list[str], value: str,
     return cum.groupBy(*keys).agg(
         ((F.min(F.when(F.col("_cum") >= lo, F.col(value))).cast("double")
           + F.min(F.when(F.col("_cum") >= hi, F.col(value))).cast("double")) / 2).alias(name))
+
+
+def histogram_median(hist: DataFrame, keys: list[str], value: str, count: str,
+                     name: str = "median") -> Column:
+    """Aggregate expressions giving the median of ``value`` from a histogram
+    ``hist`` (one row per key and value, ``count`` rows each; a null value
+    counts as absent). Returns the column to use in ``groupBy(keys).agg``
+    over ``with_running_counts(hist, ...)``."""
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    return ((F.min(F.when(F.col("_cum") >= lo, F.col(value))).cast("double")
+             + F.min(F.when(F.col("_cum") >= hi, F.col(value))).cast("double")) / 2).alias(name)
+
+
+def with_running_counts(hist: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """Add ``_cum`` (rows with a non-null value up to this one, in value
+    order) and ``_n`` (rows with a non-null value in the group)."""
+    present = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(F.lit(0))
+    w = Window.partitionBy(*keys).orderBy(value)
+    return hist.select("*",
+                       F.sum(present).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+                       F.sum(present).over(Window.partitionBy(*keys)).alias("_n"))

@@ -16,7 +16,7 @@ from airtally.functions.parsing import cancelled_flag, non_empty
 from airtally.operators.bags import group_to_bag
 from airtally.operators.legs import INBOUND, OUTBOUND, airport_legs
 from airtally.operators.lookup import sized_broadcast
-from airtally.operators.quantiles import exact_median
+from airtally.operators.quantiles import histogram_median, with_running_counts
 from airtally.operators.ranking import top_k_per_group
 from airtally.sources.tables import read_table
 
@@ -269,15 +269,27 @@ def monthly_arrival_bags(flights: DataFrame) -> DataFrame:
 
 def route_delay_stats(flights: DataFrame) -> DataFrame:
     """Per directed route: flights, flown, mean and exact median arrival
-    delay, and the late share."""
+    delay, and the late share.
+
+    Everything comes from one histogram of (route, delay) counts (null delay
+    is its own bucket), so the records are scanned and shuffled once and a
+    busy route's delays are never gathered in one place.
+    """
     base = flights.where(non_empty("origin") & non_empty("dest")).select(
         "origin", "dest", "arr_delay")
-    stats = base.groupBy("origin", "dest").agg(
-        F.count(F.lit(1)).alias("flights"), F.count("arr_delay").alias("flown"),
-        F.avg("arr_delay").alias("mean_delay"), F.count(F.when(_late(), 1)).alias("_late"))
-    median = exact_median(base, ["origin", "dest"], "arr_delay", "median_delay")
-    return stats.join(median, ["origin", "dest"], "left").select(
-        "origin", "dest", "flights", "flown", "mean_delay", "median_delay",
+    keys = ["origin", "dest"]
+    hist = base.groupBy(*keys, "arr_delay").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = with_running_counts(hist, keys, "arr_delay", "_c")
+    known = F.col("arr_delay").isNotNull()
+    stats = ranked.groupBy(*keys).agg(
+        F.sum("_c").alias("flights"),
+        F.sum(F.when(known, F.col("_c")).otherwise(0)).alias("flown"),
+        F.sum(F.col("_c") * F.col("arr_delay")).alias("_sum"),
+        F.sum(F.when(_late(), F.col("_c")).otherwise(0)).alias("_late"),
+        histogram_median(ranked, keys, "arr_delay", "_c", "median_delay"))
+    return stats.select(
+        "origin", "dest", "flights", "flown",
+        _ratio(F.col("_sum"), F.col("flown")).alias("mean_delay"), "median_delay",
         _ratio(F.col("_late"), F.col("flown")).alias("late_share"))
 
 
