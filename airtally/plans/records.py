@@ -4,6 +4,7 @@ current versions, revision history and the partitioned flights store."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,12 +224,14 @@ def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame)
     staged_path = fresh_dir(spark, "current-merge")
     try:
         current = spark.read.parquet(store).select(*RECORD_COLUMN_NAMES)
-        touched = sized_broadcast(batch.select("year", "month").distinct())
-        current = current.join(touched, ["year", "month"], "left_semi")
-    except Exception as err:  # an empty store has no table yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+    except AnalysisException as err:
+        # The first merge finds no table yet.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         current = None
+    if current is not None:
+        touched = sized_broadcast(batch.select("year", "month").distinct())
+        current = current.join(touched, ["year", "month"], "left_semi")
     merged = upsert_current_flights(batch, current)
     merged.write.mode("errorifexists").parquet(staged_path)
     (spark.read.parquet(staged_path).select(*RECORD_COLUMN_NAMES)
