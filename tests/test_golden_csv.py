@@ -163,3 +163,25 @@ def test_operators_on_small_rows(spark):
     assert top.count() == 4
     assert [r.word for r in text.tokenize(spark.createDataFrame([("a\tb\u00a0c",)], "text string")).collect()] == \
         ["a", "b\u00a0c"]
+
+
+def test_offsets_across_file_splits(spark):
+    # made-up lines of varying length, some non-ASCII and one ending in CR,
+    # in a file read as many small splits
+    lines = [f"{i},{'x' * (i % 37)},é{'ü' * (i % 5)}" for i in range(2000)] + ["tail\r", ""]
+    path = tempfile.mkdtemp(prefix="splits-")
+    with open(os.path.join(path, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        df = read_text_lines(spark, path)
+        got = [(r.byte_offset, r.value) for r in df.orderBy("byte_offset").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want, pos = [], 0
+    for line in lines:
+        want.append((pos, line))
+        pos += len(line.encode()) + 1
+    assert got == want
