@@ -21,6 +21,7 @@ from airtally.functions.parsing import LENIENT, STRICT, check_profile
 from airtally.operators.counting import conditional_count, with_ratio
 from airtally.plans.lines_sql import (SPLIT_LINES_SQL, lenient_int_sql,
                                       strict_int_sql, text_sql)
+from airtally.sinks.delivery import deliver_small
 from airtally.sinks.text import delimited, tuple_text, write_lines, write_sorted_shards
 from airtally.sources.lines import parse_lines
 from airtally.sources.tables import read_table
@@ -110,11 +111,13 @@ def _lines(spark, data_dir):
 
 
 def delay_rate_by_weekday_job(spark, data_dir):
-    return delay_rate_by_weekday(_lines(spark, data_dir))
+    return deliver_small(spark, delay_rate_by_weekday(_lines(spark, data_dir)),
+                         write_weekday_rates, "weekday-rates")
 
 
 def delay_rate_by_weekday_lenient_job(spark, data_dir):
-    return delay_rate_by_weekday(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, delay_rate_by_weekday(_lines(spark, data_dir), profile=LENIENT),
+                         write_weekday_rates, "weekday-rates-lenient")
 
 
 def delay_rate_by_weekday_minutes_job(spark, data_dir):
@@ -122,11 +125,13 @@ def delay_rate_by_weekday_minutes_job(spark, data_dir):
 
 
 def delay_rate_by_carrier_job(spark, data_dir):
-    return delay_rate_by_carrier(_lines(spark, data_dir))
+    return deliver_small(spark, delay_rate_by_carrier(_lines(spark, data_dir)),
+                         write_carrier_rates, "carrier-rates")
 
 
 def delay_rate_by_carrier_month_job(spark, data_dir):
-    return delay_rate_by_carrier_month(_lines(spark, data_dir))
+    return deliver_small(spark, delay_rate_by_carrier_month(_lines(spark, data_dir)),
+                         write_carrier_month_shards, "carrier-month-rates")
 
 
 # --- reference SQL (DuckDB, over the flight_lines view) --------------------

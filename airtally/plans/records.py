@@ -18,6 +18,7 @@ from airtally.plans.lines_sql import (SPLIT_LINES_SQL, lenient_int_sql,
                                       strict_int_sql, text_sql)
 from airtally.schema import FLIGHT_COLUMNS, NATURAL_KEY, RECORD_COLUMN_NAMES
 from airtally.session import fresh_dir
+from airtally.sinks.delivery import deliver_table
 from airtally.sources.lines import parse_lines
 from airtally.sources.tables import read_table
 
@@ -148,8 +149,11 @@ def rule_counts(violations: DataFrame) -> DataFrame:
 
 
 def write_violations(violations: DataFrame, table_path: str, counts_path: str) -> None:
+    """The violations table, then per-rule counts taken from the written
+    table (so the records are checked once)."""
     violations.write.mode("errorifexists").parquet(table_path)
-    rule_counts(violations).write.mode("errorifexists").parquet(counts_path)
+    written = violations.sparkSession.read.parquet(table_path)
+    rule_counts(written).write.mode("errorifexists").parquet(counts_path)
 
 
 # --- landing files -----------------------------------------------------------
@@ -303,7 +307,9 @@ def _t(spark, data_dir, name):
 
 
 def parse_flight_lines_strict_job(spark, data_dir):
-    return parse_flight_lines(_t(spark, data_dir, "flight_lines"), STRICT)
+    """Typed records, written as a Parquet table and read back."""
+    return deliver_table(spark, parse_flight_lines(_t(spark, data_dir, "flight_lines"), STRICT),
+                         "typed-lines")
 
 
 def parse_flight_lines_lenient_job(spark, data_dir):
@@ -315,13 +321,21 @@ def scrub_flight_fields_job(spark, data_dir):
 
 
 def quarantine_flight_lines_job(spark, data_dir):
-    return quarantine_flight_lines(_t(spark, data_dir, "flight_lines"))
+    """Writes the clean typed table and the quarantine table; returns the
+    quarantine table as written."""
+    clean, quarantine = fresh_dir(spark, "clean-lines"), fresh_dir(spark, "quarantine")
+    write_quarantine(_t(spark, data_dir, "flight_lines"), clean, quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def validate_flight_records_job(spark, data_dir):
-    return validate_flight_records(_t(spark, data_dir, "flights"),
-                                   _t(spark, data_dir, "airports"),
-                                   _t(spark, data_dir, "carriers"))
+    """Writes the violations table and per-rule counts; returns the
+    violations as written."""
+    table, counts = fresh_dir(spark, "violations"), fresh_dir(spark, "rule-counts")
+    write_violations(validate_flight_records(_t(spark, data_dir, "flights"),
+                                             _t(spark, data_dir, "airports"),
+                                             _t(spark, data_dir, "carriers")), table, counts)
+    return spark.read.parquet(table)
 
 
 def landing_file_manifest_job(spark, data_dir):
@@ -333,7 +347,9 @@ def late_landed_records_job(spark, data_dir):
 
 
 def dedupe_flight_records_job(spark, data_dir):
-    return dedupe_flight_records(_t(spark, data_dir, "flights"))
+    """Distinct records, written as a Parquet table and read back."""
+    return deliver_table(spark, dedupe_flight_records(_t(spark, data_dir, "flights")),
+                         "distinct-flights")
 
 
 def upsert_current_flights_job(spark, data_dir):

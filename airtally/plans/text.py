@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.sinks.delivery import deliver_small
 from airtally.sinks.text import key_value_line, write_lines
 from airtally.sources.lines import spread
 from airtally.sources.tables import read_table
@@ -38,7 +39,9 @@ def write_word_count(counts: DataFrame, path: str) -> None:
 
 
 def word_count_job(spark, data_dir):
-    return word_count(read_table(spark, data_dir, "documents"))
+    """Word counts, also written as ``word<TAB>occurrences`` lines."""
+    return deliver_small(spark, word_count(read_table(spark, data_dir, "documents")),
+                         write_word_count, "word-count")
 
 
 WORD_COUNT_SQL = r"""

@@ -26,6 +26,7 @@ from airtally.operators.legs import (INBOUND, OUTBOUND, TOTAL, airport_legs,
 from airtally.operators.ranking import top_k, top_k_per_group
 from airtally.plans.lines_sql import (SPLIT_LINES_SQL, lenient_int_sql,
                                       strict_int_sql, text_sql)
+from airtally.sinks.delivery import deliver_small
 from airtally.sinks.text import (delimited, key_value_line, tuple_text,
                                  write_lines)
 from airtally.sources.lines import parse_lines
@@ -207,57 +208,79 @@ def arrivals_line(arrivals: DataFrame) -> DataFrame:
 
 
 # --- entry points over a data folder -------------------------------------
+# Each job computes its result, writes it in its text layout to a new folder
+# in the shared checkpoint folder, and returns the result.
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_lines")
 
 
+def write_routes(routes: DataFrame, path: str) -> None:
+    """One ``(origin,dest),flights`` line per route."""
+    write_lines(route_line(routes), path)
+
+
+def write_arrivals(arrivals: DataFrame, path: str) -> None:
+    """``month dest<TAB>flights`` lines."""
+    write_lines(arrivals_line(arrivals), path)
+
+
 def flight_legs_job(spark, data_dir):
     return flight_legs(_lines(spark, data_dir))
 
 
 def top_inbound_airports_job(spark, data_dir):
-    return top_inbound_airports(_lines(spark, data_dir))
+    return deliver_small(spark, top_inbound_airports(_lines(spark, data_dir)),
+                         write_ranking, "top-inbound")
 
 
 def top_inbound_airports_lenient_job(spark, data_dir):
-    return top_inbound_airports(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, top_inbound_airports(_lines(spark, data_dir), profile=LENIENT),
+                         write_ranking, "top-inbound-lenient")
 
 
 def top_outbound_airports_job(spark, data_dir):
-    return top_outbound_airports(_lines(spark, data_dir))
+    return deliver_small(spark, top_outbound_airports(_lines(spark, data_dir)),
+                         write_ranking, "top-outbound")
 
 
 def top_outbound_airports_lenient_job(spark, data_dir):
-    return top_outbound_airports(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, top_outbound_airports(_lines(spark, data_dir), profile=LENIENT),
+                         write_ranking, "top-outbound-lenient")
 
 
 def top_total_airports_job(spark, data_dir):
-    return top_total_airports(_lines(spark, data_dir))
+    return deliver_small(spark, top_total_airports(_lines(spark, data_dir)),
+                         write_ranking, "top-total")
 
 
 def top_total_airports_lenient_job(spark, data_dir):
-    return top_total_airports(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, top_total_airports(_lines(spark, data_dir), profile=LENIENT),
+                         write_ranking, "top-total-lenient")
 
 
 def airport_traffic_report_job(spark, data_dir):
-    return airport_traffic_report(_lines(spark, data_dir))
+    return deliver_small(spark, airport_traffic_report(_lines(spark, data_dir)),
+                         write_traffic_report, "traffic-report")
 
 
 def carrier_popularity_job(spark, data_dir):
-    return carrier_popularity(_lines(spark, data_dir))
+    return deliver_small(spark, carrier_popularity(_lines(spark, data_dir)),
+                         write_carrier_popularity, "carrier-popularity")
 
 
 def carrier_popularity_lenient_job(spark, data_dir):
-    return carrier_popularity(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, carrier_popularity(_lines(spark, data_dir), profile=LENIENT),
+                         write_carrier_popularity, "carrier-popularity-lenient")
 
 
 def route_counts_job(spark, data_dir):
-    return route_counts(_lines(spark, data_dir))
+    return deliver_small(spark, route_counts(_lines(spark, data_dir)), write_routes, "routes")
 
 
 def route_counts_lenient_job(spark, data_dir):
-    return route_counts(_lines(spark, data_dir), profile=LENIENT)
+    return deliver_small(spark, route_counts(_lines(spark, data_dir), profile=LENIENT),
+                         write_routes, "routes-lenient")
 
 
 def busiest_routes_job(spark, data_dir):
@@ -265,7 +288,8 @@ def busiest_routes_job(spark, data_dir):
 
 
 def monthly_arrivals_job(spark, data_dir):
-    return monthly_arrivals(_lines(spark, data_dir))
+    return deliver_small(spark, monthly_arrivals(_lines(spark, data_dir)), write_arrivals,
+                         "arrivals")
 
 
 # --- reference SQL (DuckDB, over the flight_lines view) --------------------
