@@ -127,6 +127,18 @@ def airport_traffic_report(lines: DataFrame, k: int = DEFAULT_K) -> DataFrame:
                     F.col("rank").cast("int")))
 
 
+def top_total_airports_by_year_month(lines: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per (year, month), the k airports with most arrivals plus departures,
+    strict reading (a valid year is required as well). The classic monthly
+    ranking merges equal months of different years; this one keeps them apart."""
+    parsed = parse_lines(lines, STRICT, names=["year", "month", "origin", "dest"])
+    legs = airport_legs(parsed, keep=["year", "month", "n_fields"])
+    valid = _strict_leg(legs) & F.col("year").isNotNull()
+    counts = valid_count(legs, ["year", "month", "airport"], valid)
+    return (top_k_per_group(counts, ["year", "month"], _rank_order(), k)
+            .select("year", "month", "airport", "flights", F.col("rank").cast("int")))
+
+
 def write_ranking(ranking: DataFrame, path: str) -> None:
     """A ranking as comma-delimited text: month,airport,flights,rank."""
     write_lines(ranking.select(
@@ -283,6 +295,10 @@ def route_counts_lenient_job(spark, data_dir):
                          write_routes, "routes-lenient")
 
 
+def top_total_airports_by_year_month_job(spark, data_dir):
+    return top_total_airports_by_year_month(_lines(spark, data_dir))
+
+
 def busiest_routes_job(spark, data_dir):
     return busiest_routes(_lines(spark, data_dir))
 
@@ -399,3 +415,19 @@ SELECT month, dest, CAST(count(*) AS BIGINT) AS flights
 FROM (SELECT {_M_STRICT} AS month, {_DEST} AS dest, n_fields FROM split_lines)
 WHERE n_fields >= 18 AND month IS NOT NULL AND dest IS NOT NULL
 GROUP BY month, dest"""
+
+TOP_TOTAL_AIRPORTS_BY_YEAR_MONTH_SQL = f"""
+WITH {SPLIT_LINES_SQL}, legs AS (
+  SELECT {strict_int_sql(0)} AS year, {_M_STRICT} AS month, {_DEST} AS airport, n_fields FROM split_lines
+  UNION ALL
+  SELECT {strict_int_sql(0)}, {_M_STRICT}, {_ORIGIN}, n_fields FROM split_lines
+), counts AS (
+  SELECT year, month, airport, count(*) AS flights FROM legs
+  WHERE n_fields >= 18 AND year IS NOT NULL AND month IS NOT NULL AND airport IS NOT NULL
+  GROUP BY ALL
+)
+SELECT year, month, airport, flights, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT year, month, airport, CAST(flights AS BIGINT) AS flights,
+         row_number() OVER (PARTITION BY year, month ORDER BY flights DESC, airport) AS rank
+  FROM counts
+) WHERE rank <= 20"""

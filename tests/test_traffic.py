@@ -28,6 +28,8 @@ CASES = [
     ("route_counts_lenient", lambda l: traffic.route_counts(l, "lenient"), traffic.ROUTE_COUNTS_LENIENT_SQL),
     ("busiest_routes", lambda l: traffic.busiest_routes(l), traffic.BUSIEST_ROUTES_SQL),
     ("monthly_arrivals", traffic.monthly_arrivals, traffic.MONTHLY_ARRIVALS_SQL),
+    ("top_total_airports_by_year_month", traffic.top_total_airports_by_year_month,
+     traffic.TOP_TOTAL_AIRPORTS_BY_YEAR_MONTH_SQL),
 ]
 
 
