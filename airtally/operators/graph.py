@@ -58,6 +58,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
     nodes = _step(edges.select(F.col(src).alias("airport"))
                   .union(edges.select(F.col(dst).alias("airport"))).distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select("airport", F.lit(None).cast("double").alias("pagerank"))
     out_w = edges.groupBy(F.col(src).alias("airport")).agg(F.sum(weight).alias("_out"))
     links = _step(edges.join(out_w.withColumnRenamed("airport", src), src).select(
         F.col(src).alias("airport"), F.col(dst).alias("_to"),

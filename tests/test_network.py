@@ -64,3 +64,11 @@ def test_pagerank_with_dangling_node(spark):
     want = _dense_pagerank([("A", "B", 3), ("B", "A", 1), ("B", "C", 1)])
     for a, v in want.items():
         assert abs(got[a] - v) <= 1e-9
+
+
+def test_empty_graph(spark):
+    # made-up records with no usable route: empty codes and a self-loop
+    flights = spark.createDataFrame([("", "A"), ("B", "B"), (None, "C")], "origin string, dest string")
+    assert network.airport_pagerank(flights).count() == 0
+    assert network.airport_connected_components(flights).count() == 0
+    assert network.hub_hop_distance(flights).count() == 0
