@@ -54,6 +54,18 @@ def airport_daily_traffic(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"))
 
 
+def weekly_airport_traffic(flights: DataFrame) -> DataFrame:
+    """Departures, arrivals and their total per airport and calendar week
+    (weeks start on Monday), over rows with a valid flight date."""
+    dated = flights.select(F.date_trunc("week", flight_date()).cast("date").alias("week_start"),
+                           "origin", "dest").where(F.col("week_start").isNotNull())
+    legs = airport_legs(dated, ["week_start"]).where(non_empty("airport"))
+    return legs.groupBy("airport", "week_start").agg(
+        F.count(F.when(F.col("direction") == OUTBOUND, 1)).alias("departures"),
+        F.count(F.when(F.col("direction") == INBOUND, 1)).alias("arrivals"),
+        F.count(F.lit(1)).alias("total"))
+
+
 def _monthly_airport_traffic(flights: DataFrame) -> DataFrame:
     base = flights.where(F.col("year").isNotNull() & _valid_month())
     legs = airport_legs(base, ["year", "month"]).where(non_empty("airport"))
@@ -346,6 +358,10 @@ def airport_daily_traffic_job(spark, data_dir):
     return airport_daily_traffic(_flights(spark, data_dir))
 
 
+def weekly_airport_traffic_job(spark, data_dir):
+    return weekly_airport_traffic(_flights(spark, data_dir))
+
+
 def airport_rank_movers_job(spark, data_dir):
     return airport_rank_movers(_flights(spark, data_dir))
 
@@ -443,6 +459,17 @@ SELECT airport, flight_date, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(ar
        CAST(count(*) AS BIGINT) AS total
 FROM legs GROUP BY airport, flight_date"""
 
+WEEKLY_AIRPORT_TRAFFIC_SQL = f"""
+WITH d AS (SELECT date_trunc('week', {_DATE_SQL})::DATE AS week_start, origin, dest FROM flights),
+legs AS (
+  SELECT origin AS airport, week_start, 1 AS dep, 0 AS arr FROM d WHERE week_start IS NOT NULL AND {_nonempty_sql('origin')}
+  UNION ALL
+  SELECT dest, week_start, 0, 1 FROM d WHERE week_start IS NOT NULL AND {_nonempty_sql('dest')}
+)
+SELECT airport, week_start, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(count(*) AS BIGINT) AS total
+FROM legs GROUP BY airport, week_start"""
+
 _MONTHLY_LEGS_SQL = f"""
 legs AS (
   SELECT year, month, origin AS airport FROM flights

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duck
 FLIGHT_CASES = [
     ("arrivals_by_month_from_records", A.arrivals_by_month_from_records, A.ARRIVALS_BY_MONTH_FROM_RECORDS_SQL),
     ("airport_daily_traffic", A.airport_daily_traffic, A.AIRPORT_DAILY_TRAFFIC_SQL),
+    ("weekly_airport_traffic", A.weekly_airport_traffic, A.WEEKLY_AIRPORT_TRAFFIC_SQL),
     ("airport_rank_movers", A.airport_rank_movers, A.AIRPORT_RANK_MOVERS_SQL),
     ("taxi_time_by_airport", A.taxi_time_by_airport, A.TAXI_TIME_BY_AIRPORT_SQL),
     ("on_time_performance_by_airport", A.on_time_performance_by_airport, A.ON_TIME_PERFORMANCE_BY_AIRPORT_SQL),
