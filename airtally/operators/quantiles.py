@@ -31,12 +31,10 @@ def exact_median(df: DataFrame, keys: list[str], value: str,
           + F.min(F.when(F.col("_cum") >= hi, F.col(value))).cast("double")) / 2).alias(name))
 
 
-def histogram_median(hist: DataFrame, keys: list[str], value: str, count: str,
-                     name: str = "median") -> Column:
-    """Aggregate expressions giving the median of ``value`` from a histogram
-    ``hist`` (one row per key and value, ``count`` rows each; a null value
-    counts as absent). Returns the column to use in ``groupBy(keys).agg``
-    over ``with_running_counts(hist, ...)``."""
+def histogram_median(value: str, name: str = "median") -> Column:
+    """Aggregate expression for the median of ``value`` over the rows of a
+    histogram prepared by ``with_running_counts``; use it in
+    ``groupBy(keys).agg(...)`` on that table."""
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     return ((F.min(F.when(F.col("_cum") >= lo, F.col(value))).cast("double")

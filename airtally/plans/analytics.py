@@ -298,7 +298,7 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
         F.sum(F.when(known, F.col("_c")).otherwise(0)).alias("flown"),
         F.sum(F.col("_c") * F.col("arr_delay")).alias("_sum"),
         F.sum(F.when(_late(), F.col("_c")).otherwise(0)).alias("_late"),
-        histogram_median(ranked, keys, "arr_delay", "_c", "median_delay"))
+        histogram_median("arr_delay", "median_delay"))
     return stats.select(
         "origin", "dest", "flights", "flown",
         _ratio(F.col("_sum"), F.col("flown")).alias("mean_delay"), "median_delay",

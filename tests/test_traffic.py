@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from airtally.plans import traffic
 from airtally.sources.tables import read_table
