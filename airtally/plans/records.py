@@ -239,7 +239,7 @@ def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame)
     merged = upsert_current_flights(batch, current)
     merged.write.mode("errorifexists").parquet(staged_path)
     (spark.read.parquet(staged_path).select(*RECORD_COLUMN_NAMES)
-     .repartition("year", "month")
+     .hint("rebalance", "year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(store))
 
@@ -282,12 +282,16 @@ def flight_revision_changes(flights: DataFrame) -> DataFrame:
 def store_partitioned_flights(flights: DataFrame, path: str) -> None:
     """Write records partitioned by flight (year, month); rows without a valid
     year and month go to the partition where both are null. A rerun replaces
-    only the partitions it writes (dynamic partition overwrite)."""
+    only the partitions it writes (dynamic partition overwrite).
+
+    Rows are clustered by partition before writing so each month gets few
+    files; the rebalance hint lets adaptive execution split a month holding
+    a large share of the rows over several writing tasks."""
     ok = F.col("year").isNotNull() & F.col("month").between(1, 12)
     keyed = flights.select(
         *[c for c in flights.columns if c not in ("year", "month")],
         F.when(ok, F.col("year")).alias("year"), F.when(ok, F.col("month")).alias("month"))
-    (keyed.repartition("year", "month")
+    (keyed.hint("rebalance", "year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
 
