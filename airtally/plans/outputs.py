@@ -43,9 +43,9 @@ def write_key_value_results(spark: SparkSession, lines: DataFrame, path: str) ->
 
 def write_sorted_route_shards(spark: SparkSession, lines: DataFrame, path: str,
                               n: int = DEFAULT_SHARDS) -> DataFrame:
-    """Strict route counts split into n files by origin hash, each sorted by
-    (origin, dest), returned per written line with its file index (files in
-    name order) and line number.
+    """Strict route counts split into n files by origin (one file per shard
+    folder), each sorted by (origin, dest), returned per written line with
+    its file index (files in path order) and line number.
 
     The file list has at most n entries, so numbering files is a window over
     that small table; lines are numbered within their file.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,25 +47,48 @@ def write_key_value(df: DataFrame, path: str, key: Column, value: Column) -> Non
     write_lines(df.select(key_value_line(key, value).alias("line")), path)
 
 
+# Up to this many distinct shard keys are dealt to shards in key order,
+# which fills every shard whenever there are at least n keys; more keys are
+# spread by hash.
+DEALT_SHARD_KEYS = 100_000
+
+
 def write_sorted_shards(df: DataFrame, path: str, keys: list[str], n: int,
                         line: Column, shard_by: list[str] | None = None) -> None:
-    """Split rows into n files by the hash of ``shard_by`` (default: ``keys``),
-    each file sorted by ``keys``.
-
-    An explicit partition count is kept by adaptive execution, so partition i
-    becomes file part-0000i; rows of one shard key always share a file.
+    """Split rows into n shards by ``shard_by`` (default: ``keys``), one text
+    file per shard in folder ``shard=<i>`` (i zero-padded), each sorted by ``keys``.
+
+    All rows of one shard key share a file. Shard keys are dealt round-robin
+    in key order when there are at most ``DEALT_SHARD_KEYS`` of them (a
+    measured, bounded table, so numbering them in one window and broadcasting
+    the result is safe), so n files are written whenever there are at least
+    n keys; beyond that the shard is the key's hash modulo n.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     shard_by = shard_by or keys
-    (df.repartition(n, *shard_by)
-       .sortWithinPartitions(*keys)
-       .select(line.alias("value"))
-       .write.mode("errorifexists").text(path))
+    width = len(str(n - 1))
+    groups = df.select(*shard_by).distinct()
+    if groups.limit(DEALT_SHARD_KEYS + 1).count() <= DEALT_SHARD_KEYS:
+        renamed = [f"_k{j}" for j in range(len(shard_by))]
+        dealt = groups.select(*[F.col(c).alias(r) for c, r in zip(shard_by, renamed)],
+                              ((F.row_number().over(Window.orderBy(
+                                  *[F.asc_nulls_last(c) for c in shard_by])) - 1) % n).alias("_i"))
+        cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(shard_by, renamed)]
+        sharded = df.join(F.broadcast(dealt), cond).drop(*renamed)
+    else:
+        sharded = df.withColumn("_i", F.pmod(F.hash(*shard_by), F.lit(n)))
+    shard = F.lpad(F.col("_i").cast("string"), width, "0")
+    (sharded.withColumn("shard", shard)
+     .repartition(n, "shard")
+     .sortWithinPartitions("shard", *keys)
+     .select("shard", line.alias("value"))
+     .write.mode("errorifexists").partitionBy("shard").text(path))
 
 
 def read_lines(spark, path: str) -> DataFrame:
-    """Lines of a written text folder, with the file each came from."""
+    """Lines of a written text folder (shard folders included), with the
+    path of the file each came from."""
     return (spark.read.text(path)
             .select(F.col("value").alias("line"),
-                    F.col("_metadata.file_name").alias("file_name")))
+                    F.col("_metadata.file_path").alias("file_name")))

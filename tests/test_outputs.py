@@ -43,13 +43,31 @@ def test_sorted_shards(spark, sf001):
     rows = got.collect()
     routes = {(r.origin, r.dest): r.flights for r in traffic.route_counts(lines).collect()}
     assert {(r.origin, r.dest): r.flights for r in rows} == routes
-    files = sorted(f for f in os.listdir(_local(path)) if f.startswith("part-"))
+    files = sorted(os.path.join(root, f) for root, _, names in os.walk(_local(path))
+                   for f in names if f.startswith("part-"))
     assert len(files) == 8
     origin_file = {}
     for i, name in enumerate(files):
-        with open(os.path.join(_local(path), name), encoding="utf-8") as fh:
+        with open(name, encoding="utf-8") as fh:
             keys = [tuple(line.rstrip("\n").split("\t")[0][1:-1].split(",")) for line in fh]
-        assert keys == sorted(keys)
+        assert keys and keys == sorted(keys)
         for o, _ in keys:
             assert origin_file.setdefault(o, i) == i
     assert {r.file_index for r in rows} == set(range(8))
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_index, []).append(r.line_no)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_file.values())
+
+
+def test_shards_fill_every_file_when_keys_allow(spark):
+    # made-up routes from exactly five origins into five shards
+    routes = spark.createDataFrame([(o, d, 1) for o in "ABCDE" for d in "XY"],
+                                   "origin string, dest string, flights bigint")
+    path = fresh_dir(spark, "t-five")
+    from airtally.sinks.text import write_sorted_shards
+    from pyspark.sql import functions as F
+    write_sorted_shards(routes, path, ["origin", "dest"], 5, F.concat_ws(",", "origin", "dest"),
+                        shard_by=["origin"])
+    files = [f for _, _, names in os.walk(_local(path)) for f in names if f.startswith("part-")]
+    assert len(files) == 5
