@@ -9,8 +9,9 @@ similarity of two sets from a few bit counts. What passes the estimate
 
 Every group is reduced before anything is paired. Documents with equal sets
 are one class with one representative. In each band group, all members are
-first compared with the group's smallest id only; that joins most of a group of
-copies. Then members are compared with those of their band group that are
+first compared with one leader only; that joins most of a group of copies. While
+this finds links, members outside the group's main component meet another leader
+from it. In the end, members are compared with all of their band group that are
 still in another component, which is what could still be missing: a link between
 members of one component changes nothing.
 """
@@ -33,12 +34,16 @@ SIMILAR = 75
 # 32 bands of 4 minima: sets of similarity 0.75 miss every band once in 190,000 times.
 BANDS, ROWS = 32, 4
 BITS = 2
+# Sets are sent to every task while they take fewer bytes than this together, and joined beyond it.
+SENT_BYTES = 64 << 20
 # Estimates may fall short by this much: 5 standard deviations at similarity 0.75.
 MARGIN = 0.23
+# Before all of a band group is compared, its members get longer signatures with a closer margin.
+LONG, LONG_MARGIN = 1024, 0.08
 
 _random = np.random.RandomState(5150)
 BYTE_VALUES = _random.randint(0, 1 << 63, 256, dtype=np.uint64)
-FACTORS = _random.randint(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * 2 + 1
+FACTORS = _random.randint(0, 1 << 63, LONG, dtype=np.uint64) * 2 + 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEPS = np.cumprod(np.full(1 << 12, STEP, dtype=np.uint64))
 
@@ -78,14 +83,21 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(_mixed(rolled + np.uint64(width)))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """MinHash minima of a non-empty set, one for each factor."""
-    out = np.empty(len(FACTORS), dtype=np.uint64)
-    for i, factor in enumerate(FACTORS):
-        out[i] = (shingles * factor).min()
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` MinHash minima of a non-empty set."""
+    out = np.empty(count, dtype=np.uint64)
+    for i in range(count):
+        out[i] = (shingles * FACTORS[i]).min()
     return out
 
 
+def packed(low: np.ndarray) -> np.ndarray:
+    """The low bits of the minima, in long integers. Minima are small
+    numbers, so their bits are mixed first."""
+    kept = (_mixed(low) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS)
+    return (kept << (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b`` (a 128-bit digest of the set),
     ``bands`` (a key for each band) and ``bits`` (the packed low bits)."""
@@ -100,16 +112,13 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if not len(shingles):
                     rows.append((0, None, None, None, None))
                     continue
-                low = minima(shingles)
+                low = minima(shingles, BANDS * ROWS)
                 keys = np.zeros(BANDS, dtype=np.uint64)
                 for column in low.reshape(BANDS, ROWS).T:
                     keys = _mixed((keys + column) * STEP)
                 keys += np.arange(BANDS, dtype=np.uint64) * STEP
-                # The minima are small numbers; their bits are mixed before the low ones are kept.
-                kept = (_mixed(low) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS)
-                bits = (kept << (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1, dtype=np.uint64)
                 digest = np.array([shingles.sum(), _mixed(shingles ^ STEP).sum()], dtype=np.uint64).view(np.int64)
-                rows.append((len(shingles), *digest.tolist(), keys.view(np.int64), bits.view(np.int64)))
+                rows.append((len(shingles), *digest.tolist(), keys.view(np.int64), packed(low)))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, type=f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
@@ -118,21 +127,32 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits array<bigint>")
 
 
-def estimate(a: Column, b: Column) -> Column:
+def long_signatures(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, bits`` with long signatures, for the documents in ``ids`` (``id``)."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [packed(minima(shingle_set(t.as_py()), LONG)) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits, pa.list_(pa.int64()))], names=["id", "bits"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary"))
+    return texts.join(ids, "id", "left_semi").mapInArrow(sign, "id bigint, bits array<bigint>")
+
+
+def estimate(a: Column, b: Column, count: int = BANDS * ROWS) -> Column:
     """Similarity of two sets from their packed low bits: the share of equal
     bit groups, less what unequal minima share by chance."""
-    words = BANDS * ROWS * BITS // 64
     mask = F.lit(int("01" * 32, 2))
     unequal = F.lit(0)
-    for i in range(words):
+    for i in range(count * BITS // 64):
         differs = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
         unequal = unequal + F.bit_count(differs.bitwiseOR(F.shiftrightunsigned(differs, 1)).bitwiseAND(mask))
     chance = 2.0 ** -BITS
-    return (1 - unequal / (BANDS * ROWS) - chance) / (1 - chance)
+    return (1 - unequal / count - chance) / (1 - chance)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
+    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough.
+    ``a`` should be the side with fewer distinct ids: its sets may be sent to all tasks."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +172,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= SIMILAR * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
+    few = full.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
+    size = few.agg(F.sum(F.octet_length("sa") + 16).alias("bytes")).first()["bytes"] or 0
+    return (pairs.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
+            .join(F.broadcast(few) if size <= SENT_BYTES else few, "a")
             .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
 
 
@@ -200,22 +223,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b")
                 .where(estimate(F.col("x"), F.col("y")) >= SIMILAR / 100 - MARGIN).select("a", "b"))
 
-    led = staged(likely(members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))), "pairs")
-    links = staged(confirmed(led, docs), "links")
-    parts = components(links)
-
-    # What is left: members of a band group that lie in different components.
-    placed = members.join(parts, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    sizes = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_bands = staged(placed.join(main.select("band", F.col("main.part").alias("main")), "band")
-                        .join(bits, "id"), "open-bands")
-    x, y = open_bands.where("part <> main").alias("x"), open_bands.alias("y")
+    tried = staged(likely(members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))), "pairs")
+    links = staged(confirmed(tried, docs), "links")
+    turn = 0
+    while True:
+        parts = components(links)
+        # Members of a band group that lie in different components.
+        placed = members.join(parts, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
+        sizes = placed.groupBy("band", "part").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("lead"))
+        main = (sizes.groupBy("band").agg(F.max(F.struct("n", "part", "lead")).alias("main"), F.count("*").alias("parts"))
+                .where("parts > 1").select("band", F.col("main.part").alias("main"), F.col("main.lead").alias("lead")))
+        apart = staged(placed.join(main, "band"), "open-bands")
+        again = staged(likely(apart.where("part <> main").select(F.col("lead").alias("a"), F.col("id").alias("b")))
+                       .join(tried, ["a", "b"], "left_anti"), "pairs")
+        more = staged(confirmed(again, docs), "links")
+        if not more.limit(1).count():
+            break
+        tried, links, turn = tried.union(again), links.union(more), turn + 1
+
+    apart = apart.join(staged(long_signatures(docs, apart.select("id").distinct()), "long-signatures"), "id")
+    x, y = apart.where("part <> main").alias("x"), apart.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
                    & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                   & (estimate(F.col("x.bits"), F.col("y.bits")) >= SIMILAR / 100 - MARGIN))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = staged(confirmed(staged(rest.join(led, ["a", "b"], "left_anti"), "pairs"), docs), "links")
+                   & (estimate(F.col("x.bits"), F.col("y.bits"), LONG) >= SIMILAR / 100 - LONG_MARGIN))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    more = staged(confirmed(staged(rest.join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "pairs"), docs), "links")
     if more.limit(1).count():
         parts = components(links.union(more))
 
