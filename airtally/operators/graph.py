@@ -52,7 +52,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
     Iteration stops when the L1 change of a plain step falls below
     ``rel_tol * (1 - d) / N``; every rank is at least (1 - d) / N, so each
     ends within about ``rel_tol * d / (1 - d)`` relative of the fixed point.
-    ``max_iter`` is a safety stop. Joins are left to the optimizer, which
+    After ``max_iter`` steps without convergence an error is raised. Joins are left to the optimizer, which
     sees the true (written) sizes of the state tables.
     """
     nodes = _step(edges.select(F.col(src).alias("airport"))
@@ -105,6 +105,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
             x = x.select("airport", "r")
             break
         x = x.select("airport", F.col("_next").alias("r"))
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     total = x.agg(F.sum("r")).first()[0]
     return x.select("airport", (F.col("r") / F.lit(total)).alias("pagerank"))
 

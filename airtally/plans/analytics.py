@@ -314,11 +314,11 @@ def route_competition(flights: DataFrame) -> DataFrame:
     agg = per.groupBy("year", "origin", "dest").agg(
         F.count(F.lit(1)).cast("int").alias("carriers"), F.sum("n").alias("flights"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("carrier").alias("c"))).alias("_top"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"))
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"))
     return agg.select("year", "origin", "dest", "carriers", "flights",
                       F.col("_top.c").alias("top_carrier"),
                       (-F.col("_top.neg") / F.col("flights")).alias("top_share"),
-                      (F.col("_sq") / (F.col("flights") * F.col("flights"))).alias("hhi"))
+                      (F.col("_sq") / (F.col("flights").cast("double") * F.col("flights"))).alias("hhi"))
 
 
 def route_distance_check(flights: DataFrame, airports: DataFrame) -> DataFrame:

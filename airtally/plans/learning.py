@@ -25,7 +25,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.calendar import flight_date
+from airtally.functions.calendar import flight_date, iso_weekday
 from airtally.functions.clock import clock_minutes
 from airtally.functions.parsing import cancelled_flag
 from airtally.operators.lookup import sized_broadcast
@@ -71,7 +71,7 @@ def model_frame(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> D
     df = (cur.join(reg, "tail_num", "left").join(o, "origin", "left").join(d, "dest", "left")
           .withColumn("dep_minute", clock_minutes("sched_dep_time"))
           .withColumn("arr_minute", clock_minutes("sched_arr_time"))
-          .withColumn("dow", F.coalesce(F.col("dow"), F.dayofweek(flight_date()))))
+          .withColumn("dow", F.coalesce(F.col("dow"), iso_weekday(flight_date()))))
     codes = {
         "carrier": F.col("carrier"), "origin": F.col("origin"), "dest": F.col("dest"),
         "tail_num": F.col("tail_num"),

@@ -28,7 +28,7 @@ def write_delimited_results(spark: SparkSession, lines: DataFrame, path: str) ->
 
 def parse_route_lines(written: DataFrame) -> DataFrame:
     """Route lines back into ``origin, dest, flights`` (empty text is null)."""
-    m = r"\A\((.*),(.*)\),([0-9]+)\z"
+    m = r"(?s)\A\((.*),(.*)\),([0-9]+)\z"
     return written.select(
         F.nullif(F.regexp_extract("line", m, 1), F.lit("")).alias("origin"),
         F.nullif(F.regexp_extract("line", m, 2), F.lit("")).alias("dest"),
@@ -54,7 +54,7 @@ def write_sorted_route_shards(spark: SparkSession, lines: DataFrame, path: str,
     line = F.concat(tuple_text("origin", "dest"), F.lit("\t"), F.col("flights").cast("string"))
     write_sorted_shards(routes, path, ["origin", "dest"], n, line, shard_by=["origin"])
     written = read_lines(spark, path)
-    m = r"\A\((.*),(.*)\)\t([0-9]+)\z"
+    m = r"(?s)\A\((.*),(.*)\)\t([0-9]+)\z"
     parsed = written.select(
         "file_name",
         F.nullif(F.regexp_extract("line", m, 1), F.lit("")).alias("origin"),

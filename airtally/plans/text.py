@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from airtally.sinks.delivery import deliver_small
 from airtally.sinks.text import key_value_line, write_lines
-from airtally.sources.lines import spread
 from airtally.sources.tables import read_table
 
 # The separators of a whitespace tokenizer: space, tab, LF, CR, FF.
@@ -22,7 +21,7 @@ SEPARATORS = r"[ \t\n\r\f]+"
 
 def tokenize(df: DataFrame, column: str = "text", name: str = "word") -> DataFrame:
     """One row per token of ``column``; null text gives no rows."""
-    return (spread(df.select(column))
+    return (df.select(column)
             .select(F.explode(F.split(F.col(column), SEPARATORS, -1)).alias(name))
             .where(F.col(name) != ""))
 

@@ -89,6 +89,6 @@ def write_sorted_shards(df: DataFrame, path: str, keys: list[str], n: int,
 def read_lines(spark, path: str) -> DataFrame:
     """Lines of a written text folder (shard folders included), with the
     path of the file each came from."""
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
             .select(F.col("value").alias("line"),
                     F.col("_metadata.file_path").alias("file_name")))

@@ -49,19 +49,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                     "value"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that arrives in fewer splits than the session has
-    cores (a small file, or one Parquet row group) over all cores before
-    CPU-heavy parsing. Large inputs already scan in many splits and pass
-    through untouched, as do streams."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop header lines (those starting 'Year,Month,')."""
     return lines.where(~F.col("value").startswith(HEADER_PREFIX))
@@ -99,7 +86,6 @@ def parse_lines(lines: DataFrame, profile: str = P.STRICT,
     only what it reads; ``keep`` carries input columns such as ``src_file``.
     """
     P.check_profile(profile)
-    lines = spread(lines)
     if skip_header:
         lines = without_headers(lines)
     wanted = [i for i, (name, _) in enumerate(FLIGHT_COLUMNS)
