@@ -114,24 +114,40 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Windows with a word that the corpus lacks cannot occur.
     possible = sorted(w for w in windows if all(x in counts for x in w))
     numbers: dict[bytes, int] = {}
-    anchors = []
+    # By each window's rarest word: the window, the word's offset, and the next rarest with their distance from it.
+    anchors: dict[int, list[tuple[int, int, list[tuple[int, int]]]]] = defaultdict(list)
     for k, window in enumerate(possible):
-        rarest = sorted(range(len(window)), key=lambda i: (counts[window[i]], i))[:RAREST]
-        anchors += [(numbers.setdefault(window[i], len(numbers)), k, i, 1 << n, len(rarest)) for n, i in enumerate(rarest)]
+        first, *others = sorted(range(len(window)), key=lambda i: (counts[window[i]], i))[:RAREST]
+        number = {i: numbers.setdefault(window[i], len(numbers)) for i in (first, *others)}
+        anchors[number[first]].append((k, first, [(number[i], i - first) for i in others]))
 
     spark = docs.sparkSession
     index = staged(postings(docs, numbers), "postings")
-    anchor = F.broadcast(spark.createDataFrame(anchors, "word int, window int, offset int, mark int, anchors int"))
-    starts = (index.select("doc_id", "text_hash", F.explode(F.arrays_zip("word", "position")).alias("p"))
-              .select("doc_id", "text_hash", "p.word", "p.position").distinct().join(anchor, "word")
-              .select("doc_id", "text_hash", "window", "anchors", "mark", (F.col("position") - F.col("offset")).alias("start")))
-    spread = starts.withColumn("zone", F.explode(F.array(F.floor(F.col("start") / NEAR), F.floor(F.col("start") / NEAR) + 1)))
-    near = (spread.groupBy("doc_id", "text_hash", "window", "anchors", "zone").agg(
-                F.bit_or("mark").alias("marks"),
-                F.collect_set("start").alias("starts"))
-            .where(F.bit_count("marks") == F.col("anchors")))
-    places = staged(near.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("window", "starts")).alias("places")), "places")
+    starts = spark.sparkContext.broadcast(dict(anchors))
+
+    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where the shifted postings of a window's rarest words meet, in each document."""
+        for batch in batches:
+            kept, places = [], []
+            for row, (words, positions) in enumerate(zip(batch.column("word"), batch.column("position"))):
+                at = dict(zip(positions.as_py(), words.as_py()))
+                found = set()
+                for position, word in at.items():
+                    for window, offset, others in starts.value.get(word, ()):
+                        if all(at.get(position + by) == other for other, by in others):
+                            found.add((window, position - offset))
+                        elif all(any(at.get(position + by + d) == other for d in range(-NEAR, NEAR + 1)) for other, by in others):
+                            found.add((window, -1))
+                if found:
+                    kept.append(row)
+                    places.append([{"window": w, "start": s} for w, s in sorted(found)])
+            rows = batch.select(["doc_id", "text_hash"]).take(pa.array(kept, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(
+                places, pa.list_(pa.struct([("window", pa.int32()), ("start", pa.int32())])))], names=["doc_id", "text_hash", "places"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = staged(index.select("doc_id", "text_hash", "word", "position").mapInArrow(
+        intersect, f"doc_id {kind}, text_hash bigint, places array<struct<window:int,start:int>>").dropDuplicates(["doc_id", "text_hash"]), "places")
 
     shipped = spark.sparkContext.broadcast([(w, sorted(windows[w])) for w in possible])
 
@@ -143,10 +159,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for place in found.as_py():
                     window, owners = shipped.value[place["window"]]
                     close.update(owners)
-                    for start in place["starts"]:
-                        if start >= 0 and tuple(tokens[start:start + len(window)]) == window:
-                            hit.update(range(start, start + len(window)))
-                            items.update(owners)
+                    start = place["start"]
+                    if start >= 0 and tuple(tokens[start:start + len(window)]) == window:
+                        hit.update(range(start, start + len(window)))
+                        items.update(owners)
                 rows.append((len(hit), len(items), ",".join(sorted(items)), len(close)))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -154,7 +170,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     columns, (pa.int64(), pa.int64(), pa.string(), pa.int64())))],
                 names=["doc_id", "text_hash", "n_hit", "n_items", "items", "n_near_items"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_hash") == F.col("p.text_hash"))
     checked = keyed(docs).alias("d").join(
         places.alias("p"), same).select("d.doc_id", "d.text_hash", "d.text", "p.places").mapInArrow(
