@@ -4,9 +4,13 @@ current versions, revision history and the partitioned flights store."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtally.functions.calendar import flight_date, iso_weekday, month_index
 from airtally.functions.parsing import (LENIENT, STRICT, STRICT_INT_PATTERN,
@@ -16,7 +20,7 @@ from airtally.operators.lookup import sized_broadcast
 from airtally.operators.versions import key_complete, latest_per_key
 from airtally.plans.lines_sql import (SPLIT_LINES_SQL, lenient_int_sql,
                                       strict_int_sql, text_sql)
-from airtally.schema import FLIGHT_COLUMNS, NATURAL_KEY, RECORD_COLUMN_NAMES
+from airtally.schema import FLIGHT_COLUMNS, NATURAL_KEY, RECORD_COLUMN_NAMES, RECORD_SCHEMA
 from airtally.session import fresh_dir
 from airtally.sinks.delivery import deliver_table
 from airtally.sources.lines import parse_lines
@@ -216,36 +220,65 @@ def upsert_current_flights(flights: DataFrame, current: DataFrame | None = None)
     return latest_per_key(rows, NATURAL_KEY)
 
 
+# The persistent table keeps up to two copies of a month, in slots 0 and 1.
+STORE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("slot", T.IntegerType())])
+PUBLISHED_SCHEMA = "year int, month int, slot int, merge bigint"
+
+
+def _published(spark: SparkSession, store: str) -> list[Row]:
+    """The slot that holds the current copy of each month; none before the first merge."""
+    try:
+        log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{store}/published")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return log.groupBy("year", "month").agg(F.max_by("slot", "merge").alias("slot"), F.max("merge").alias("merge")).collect()
+
+
+def _stored_months(spark: SparkSession, store: str, months: list[Row]) -> DataFrame:
+    """The rows of published months, reading only their partitions."""
+    if not months:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    wanted = reduce(or_, [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) & (F.col("slot") == m["slot"])
+                          for m in months])
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/flights").where(wanted).select(*RECORD_COLUMN_NAMES)
+
+
+def _publish(spark: SparkSession, store: str, months: list[tuple]) -> None:
+    """Make the written months current, all at once: one file, moved into place when complete."""
+    spark.createDataFrame(months, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/published")
+
+
 def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge landed records into a persistent current-flights table.
 
-    The table is Parquet partitioned by (year, month), which are natural-key
-    columns, so a batch touches only its own months: those partitions are
-    read, merged with the batch, staged to a new folder, and swapped in by a
-    dynamic partition overwrite. Re-running a batch leaves the table as is.
+    The table is partitioned by (year, month), which are natural-key columns,
+    so a batch reads and rewrites only its own months. A merged month goes to
+    the slot that does not hold its current copy, and becomes current when the
+    whole merge is published. A merge that stops before that changes nothing,
+    and running it again gives the same table.
     """
     batch = batch.select(*RECORD_COLUMN_NAMES).where(key_complete())
-    staged_path = fresh_dir(spark, "current-merge")
-    try:
-        current = spark.read.parquet(store).select(*RECORD_COLUMN_NAMES)
-    except AnalysisException as err:
-        # The first merge finds no table yet.
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        current = None
-    if current is not None:
-        touched = sized_broadcast(batch.select("year", "month").distinct())
-        current = current.join(touched, ["year", "month"], "left_semi")
-    merged = upsert_current_flights(batch, current)
-    merged.write.mode("errorifexists").parquet(staged_path)
-    (spark.read.parquet(staged_path).select(*RECORD_COLUMN_NAMES)
+    months = {(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()}
+    if not months:
+        return
+    published = _published(spark, store)
+    current = [m for m in published if (m["year"], m["month"]) in months]
+    merge = 1 + max((m["merge"] for m in published), default=0)
+    slots = dict.fromkeys(months, 0) | {(m["year"], m["month"]): 1 - m["slot"] for m in current}
+    second = [f"{year}-{month}" for (year, month), slot in slots.items() if slot]
+    merged = upsert_current_flights(batch, _stored_months(spark, store, current))
+    (merged.withColumn("slot", F.concat_ws("-", "year", "month").isin(second).cast("int"))
      .hint("rebalance", "year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(store))
+     .partitionBy("year", "month", "slot").parquet(f"{store}/flights"))
+    _publish(spark, store, [(*month, slot, merge) for month, slot in slots.items()])
 
 
 def read_current_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*RECORD_COLUMN_NAMES)
+    """The current flights as last published."""
+    return _stored_months(spark, store, _published(spark, store))
 
 
 OUTCOME_COLUMNS = ["arr_time", "arr_delay", "cancelled", "cancel_code", "diverted"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,37 @@ def test_current_store_merges_file_by_file_like_all_at_once(spark, sf0001):
     got = rows_of_spark(records.read_current_store(spark, store).select(*records.RECORD_COLUMN_NAMES))
     want = rows_of_spark(records.upsert_current_flights(flights))
     assert got == want
+
+
+def test_a_merge_that_stops_before_publishing_changes_nothing(spark, sf0001, monkeypatch):
+    flights = read_table(spark, sf0001, "flights")
+    early, late = (flights.where(F.crc32("src_file") % 2 == i) for i in (0, 1))
+    store = fresh_dir(spark, "t-stopped")
+    records.merge_into_current_store(spark, store, early)
+    before = rows_of_spark(records.read_current_store(spark, store))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            records.merge_into_current_store(spark, store, late)
+    assert rows_of_spark(records.read_current_store(spark, store)) == before
+    for _ in range(3):
+        records.merge_into_current_store(spark, store, late)
+    assert rows_of_spark(records.read_current_store(spark, store)) == rows_of_spark(records.upsert_current_flights(flights))
+
+
+def test_stored_months_are_read_by_partition(spark, sf0001):
+    store = fresh_dir(spark, "t-pruned")
+    records.merge_into_current_store(spark, store, read_table(spark, sf0001, "flights"))
+    months = records._published(spark, store)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = records._stored_months(spark, store, months[:1])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
+    for column in ("year", "month", "slot"):
+        assert re.search(rf"{column}#\d+ = {months[0][column]}\)", filters)
