@@ -32,6 +32,7 @@ from airtally.operators.lookup import sized_broadcast
 from airtally.operators.versions import latest_per_key
 from airtally.schema import NATURAL_KEY
 from airtally.session import fresh_dir
+from airtally.sinks.delivery import deliver_table
 from airtally.sources.tables import read_table
 
 TRAIN_YEARS = (2006, 2007)
@@ -88,6 +89,11 @@ def model_frame(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> D
     return df.select(*NATURAL_KEY, "arr_delay", "elapsed_min", "cancelled", *out, *nums)
 
 
+def _written_frame(spark: SparkSession, *tables: DataFrame) -> DataFrame:
+    """The model frame as a table: fitting and scoring read it many times."""
+    return deliver_table(spark, model_frame(*tables), "model-frame")
+
+
 def _pipeline(label: str, target_type: str, estimator, codes: list[str],
               numeric: list[str], smoothing: float = 20.0) -> Pipeline:
     """Index the codes, target-encode them (smoothed), assemble them with the
@@ -119,7 +125,7 @@ def delay_prediction(spark: SparkSession, flights: DataFrame, planes: DataFrame,
                      airports: DataFrame, model_dir: str) -> DataFrame:
     """Probability that a 2008 flight arrives 15 or more minutes late, from a
     logistic model over encoded schedule codes, trained on 2006-2007."""
-    frame = model_frame(flights, planes, airports).where(F.col("arr_delay").isNotNull())
+    frame = _written_frame(spark, flights, planes, airports).where(F.col("arr_delay").isNotNull())
     frame = frame.withColumn("label", (F.col("arr_delay") >= LATE).cast("double"))
     train = frame.where(F.col("year").isin(*TRAIN_YEARS))
     test = frame.where(F.col("year") == TEST_YEAR)
@@ -135,7 +141,7 @@ def cancellation_prediction(spark: SparkSession, flights: DataFrame, planes: Dat
                             airports: DataFrame, model_dir: str) -> DataFrame:
     """Probability that a 2008 flight is cancelled, from a logistic model
     over target-encoded schedule codes, trained on 2006-2007."""
-    frame = model_frame(flights, planes, airports).withColumn(
+    frame = _written_frame(spark, flights, planes, airports).withColumn(
         "label", F.coalesce(cancelled_flag(), F.lit(False)).cast("double"))
     train = frame.where(F.col("year").isin(*TRAIN_YEARS))
     test = frame.where(F.col("year") == TEST_YEAR)
@@ -155,7 +161,7 @@ def elapsed_time_regression(spark: SparkSession, flights: DataFrame, planes: Dat
     """Predicted gate-to-gate minutes of 2008 flights, from a linear model
     over the schedule (block time, distance, clock times) and encoded codes,
     trained on 2006-2007."""
-    frame = model_frame(flights, planes, airports).where(F.col("elapsed_min").isNotNull())
+    frame = _written_frame(spark, flights, planes, airports).where(F.col("elapsed_min").isNotNull())
     frame = frame.withColumn("label", F.col("elapsed_min").cast("double"))
     train = frame.where(F.col("year").isin(*TRAIN_YEARS))
     test = frame.where(F.col("year") == TEST_YEAR)
