@@ -15,6 +15,7 @@ from airtally.plans.traffic import (MONTHLY_ARRIVALS_SQL, ROUTE_COUNTS_SQL,
                                     route_line)
 from airtally.session import fresh_dir
 from airtally.sinks.text import read_lines, tuple_text, write_lines, write_sorted_shards
+from airtally.sources.lines import numbered_text_lines
 from airtally.sources.tables import read_table
 
 DEFAULT_SHARDS = 8
@@ -48,25 +49,23 @@ def write_sorted_route_shards(spark: SparkSession, lines: DataFrame, path: str,
     its file index (files in path order) and line number.
 
     The file list has at most n entries, so numbering files is a window over
-    that small table; lines are numbered within their file.
+    that small table; a line's number is its place in its file.
     """
     routes = route_counts(lines)
     line = F.concat(tuple_text("origin", "dest"), F.lit("\t"), F.col("flights").cast("string"))
     write_sorted_shards(routes, path, ["origin", "dest"], n, line, shard_by=["origin"])
-    written = read_lines(spark, path)
+    written = numbered_text_lines(spark, path)
     m = r"(?s)\A\((.*),(.*)\)\t([0-9]+)\z"
     parsed = written.select(
-        "file_name",
-        F.nullif(F.regexp_extract("line", m, 1), F.lit("")).alias("origin"),
-        F.nullif(F.regexp_extract("line", m, 2), F.lit("")).alias("dest"),
-        F.regexp_extract("line", m, 3).cast("bigint").alias("flights"))
-    files = written.select("file_name").distinct()
-    files = files.select("file_name", (F.row_number().over(Window.orderBy("file_name")) - 1)
+        "src_file", F.col("line_no").cast("int"),
+        F.nullif(F.regexp_extract("value", m, 1), F.lit("")).alias("origin"),
+        F.nullif(F.regexp_extract("value", m, 2), F.lit("")).alias("dest"),
+        F.regexp_extract("value", m, 3).cast("bigint").alias("flights"))
+    files = written.select("src_file").distinct()
+    files = files.select("src_file", (F.row_number().over(Window.orderBy("src_file")) - 1)
                          .cast("int").alias("file_index"))
-    per_file = Window.partitionBy("file_name").orderBy("origin", "dest")
-    return (parsed.join(F.broadcast(files), "file_name")
-            .select("file_index", F.row_number().over(per_file).cast("int").alias("line_no"),
-                    "origin", "dest", "flights"))
+    return (parsed.join(F.broadcast(files), "src_file")
+            .select("file_index", "line_no", "origin", "dest", "flights"))
 
 
 def _lines(spark, data_dir):

@@ -47,10 +47,8 @@ def write_key_value(df: DataFrame, path: str, key: Column, value: Column) -> Non
     write_lines(df.select(key_value_line(key, value).alias("line")), path)
 
 
-# Up to this many distinct shard keys are dealt to shards in key order,
-# which fills every shard whenever there are at least n keys; more keys are
-# spread by hash.
-DEALT_SHARD_KEYS = 100_000
+# Shard keys are numbered within this many hash groups at once.
+NUMBERING_GROUPS = 1024
 
 
 def write_sorted_shards(df: DataFrame, path: str, keys: list[str], n: int,
@@ -58,28 +56,23 @@ def write_sorted_shards(df: DataFrame, path: str, keys: list[str], n: int,
     """Split rows into n shards by ``shard_by`` (default: ``keys``), one text
     file per shard in folder ``shard=<i>`` (i zero-padded), each sorted by ``keys``.
 
-    All rows of one shard key share a file. Shard keys are dealt round-robin
-    in key order when there are at most ``DEALT_SHARD_KEYS`` of them (a
-    measured, bounded table, so numbering them in one window and broadcasting
-    the result is safe), so n files are written whenever there are at least
-    n keys; beyond that the shard is the key's hash modulo n.
+    All rows of one shard key share a file. The distinct keys are numbered
+    (within hash groups, each offset by the sizes of the groups before it) and
+    dealt round-robin, so n files are written whenever there are n keys or more.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     shard_by = shard_by or keys
     width = len(str(n - 1))
-    groups = df.select(*shard_by).distinct()
-    if groups.limit(DEALT_SHARD_KEYS + 1).count() <= DEALT_SHARD_KEYS:
-        renamed = [f"_k{j}" for j in range(len(shard_by))]
-        dealt = groups.select(*[F.col(c).alias(r) for c, r in zip(shard_by, renamed)],
-                              ((F.row_number().over(Window.orderBy(
-                                  *[F.asc_nulls_last(c) for c in shard_by])) - 1) % n).alias("_i"))
-        cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(shard_by, renamed)]
-        sharded = df.join(F.broadcast(dealt), cond).drop(*renamed)
-    else:
-        sharded = df.withColumn("_i", F.pmod(F.hash(*shard_by), F.lit(n)))
-    shard = F.lpad(F.col("_i").cast("string"), width, "0")
-    (sharded.withColumn("shard", shard)
+    grouped = df.select(*shard_by).distinct().withColumn("_g", F.pmod(F.xxhash64(*shard_by), F.lit(NUMBERING_GROUPS)))
+    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    starts = grouped.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_g", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_g").orderBy(*shard_by)) - 1
+    dealt = grouped.withColumn("_place", place).join(F.broadcast(starts), "_g").select(
+        *[F.col(c).alias(f"_k{j}") for j, c in enumerate(shard_by)], ((F.col("_start") + F.col("_place")) % n).alias("_i"))
+    same = [F.col(c).eqNullSafe(F.col(f"_k{j}")) for j, c in enumerate(shard_by)]
+    (df.join(dealt, same).withColumn("shard", F.lpad(F.col("_i").cast("string"), width, "0"))
      .repartition(n, "shard")
      .sortWithinPartitions("shard", *keys)
      .select("shard", line.alias("value"))

@@ -20,7 +20,13 @@ from airtally.schema import FLIGHT_COLUMNS, HEADER_PREFIX
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as lines: ``src_file``, ``byte_offset``, ``value``.
+    """Read CSV files as lines: ``src_file``, ``byte_offset``, ``value``."""
+    return numbered_text_lines(spark, path).drop("line_no")
+
+
+def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, each with its place in its file: ``src_file``,
+    ``line_no`` (from 1), ``byte_offset``, ``value``.
 
     Only a line feed ends a line, so a final carriage return stays in the
     value. A line's byte offset is the UTF-8 size (plus one line feed) of all
@@ -37,14 +43,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
            .withColumn("_size", F.octet_length("value") + 1))
     in_split = Window.partitionBy("src_file", "_split").orderBy("_pos")
     local = raw.withColumn("_local", F.sum("_size").over(in_split) - F.col("_size"))
-    splits = raw.groupBy("src_file", "_split").agg(F.sum("_size").alias("_bytes"))
-    earlier = Window.partitionBy("src_file").orderBy("_split")
-    splits = splits.select(
-        "src_file", "_split",
-        F.coalesce(F.sum("_bytes").over(
-            earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
+    local = local.withColumn("_line", F.row_number().over(in_split))
+    splits = raw.groupBy("src_file", "_split").agg(F.sum("_size").alias("_bytes"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("src_file", "_split",
+                           F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_base"),
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_first"))
     return (local.join(splits, ["src_file", "_split"])
-            .select("src_file",
+            .select("src_file", (F.col("_first") + F.col("_line")).alias("line_no"),
                     (F.col("_base") + F.col("_local")).cast("bigint").alias("byte_offset"),
                     "value"))
 

@@ -71,3 +71,16 @@ def test_shards_fill_every_file_when_keys_allow(spark):
                         shard_by=["origin"])
     files = [f for _, _, names in os.walk(_local(path)) for f in names if f.startswith("part-")]
     assert len(files) == 5
+
+
+def test_codes_ending_in_a_carriage_return_keep_their_line(spark):
+    """Made-up line whose destination ends in a carriage return."""
+    line = "2008,1,1,5,800,800,1000,1000,AA,1,N1,120,120,100,0,0,ATL,ORD\r,606,5,15,0,,0,NA,NA,NA,NA,NA"
+    lines = spark.createDataFrame([("a.csv", 0, line), ("a.csv", 99, line.replace("ORD\r", "SFO"))],
+                                  "src_file string, byte_offset bigint, value string")
+    routes = rows_of_spark(traffic.route_counts(lines))
+    written = outputs.write_delimited_results(spark, lines, fresh_dir(spark, "t-cr"))
+    assert rows_of_spark(outputs.parse_route_lines(written)) == routes and len(routes) == 2
+    shards = outputs.write_sorted_route_shards(spark, lines, fresh_dir(spark, "t-cr-shards"), n=2)
+    assert rows_of_spark(shards.select("origin", "dest", "flights")) == routes
+    assert sorted(r.line_no for r in shards.collect()) == [1, 2]
