@@ -9,7 +9,7 @@ per-aircraft aggregates are computed before the join so only one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.calendar import flight_date
@@ -98,37 +98,48 @@ MAX_CONNECT = 180
 _BUCKET = 20
 
 
+def _meetings(legs: DataFrame, min_connect: int, max_connect: int, arr_other: list[Column], dep_other: list[Column]) -> DataFrame:
+    """Pairs of an arriving and a later departing leg per (airport, carrier), counted
+    minute by minute. A departure meets only the 20-minute arrival buckets of its window."""
+    day = ["carrier", "flight_date", "airport", *[f"other{i}" for i in range(len(arr_other))]]
+    arr = (legs.select("carrier", "flight_date", F.col("dest").alias("airport"), *arr_other, "arr_min")
+           .groupBy(*day, "arr_min").agg(F.count(F.lit(1)).alias("n_arr"))
+           .withColumn("bucket", F.floor(F.col("arr_min") / _BUCKET)))
+    dep = (legs.select("carrier", "flight_date", F.col("origin").alias("airport"), *dep_other, "dep_min")
+           .groupBy(*day, "dep_min").agg(F.count(F.lit(1)).alias("n_dep")))
+    lo = F.floor((F.col("dep_min") - max_connect) / _BUCKET)
+    hi = F.floor((F.col("dep_min") - min_connect) / _BUCKET)
+    return (arr.join(dep.withColumn("bucket", F.explode(F.sequence(lo, hi))), [*day, "bucket"])
+            .where((F.col("dep_min") - F.col("arr_min")).between(min_connect, max_connect))
+            .groupBy("airport", "carrier").agg(F.sum(F.col("n_arr") * F.col("n_dep")).alias("n")))
+
+
 def connecting_itineraries(flights: DataFrame, min_connect: int = MIN_CONNECT,
                            max_connect: int = MAX_CONNECT) -> DataFrame:
     """Same-carrier, same-day connections per (airport, carrier): arriving
     legs followed by departing legs ``min_connect``..``max_connect`` minutes
     later, and the number of distinct (from, to) markets they link.
 
-    A band join: arrivals and departures are first counted per (carrier,
-    date, airport, other end, minute), so repeated schedules collapse; each
-    departure is matched only against the few 20-minute arrival buckets its
-    window spans, so no arrival is compared with departures outside it.
+    No leg is paired with another. Connections are counted from legs per minute
+    of the day, less those that return to where they came from. For the
+    markets, an airport's arrivals from (or departures to) another airport are
+    one row per day with their minutes.
     """
-    legs = current_operated_legs(flights).where(
-        F.col("sched_arr_time").isNotNull() & (F.col("sched_arr_time") >= F.col("sched_dep_time")))
-    arr = (legs.groupBy("carrier", "flight_date", F.col("dest").alias("airport"),
-                        F.col("origin").alias("from_airport"),
-                        clock_minutes("sched_arr_time").alias("arr_min"))
-           .agg(F.count(F.lit(1)).alias("n_arr"))
-           .withColumn("bucket", F.floor(F.col("arr_min") / _BUCKET)))
-    dep = (legs.groupBy("carrier", "flight_date", F.col("origin").alias("airport"),
-                        F.col("dest").alias("to_airport"),
-                        clock_minutes("sched_dep_time").alias("dep_min"))
-           .agg(F.count(F.lit(1)).alias("n_dep")))
-    lo = F.floor((F.col("dep_min") - max_connect) / _BUCKET)
-    hi = F.floor((F.col("dep_min") - min_connect) / _BUCKET)
-    dep = dep.withColumn("bucket", F.explode(F.sequence(lo, hi)))
-    pairs = arr.join(dep, ["carrier", "flight_date", "airport", "bucket"]).where(
-        (F.col("dep_min") - F.col("arr_min")).between(min_connect, max_connect)
-        & (F.col("from_airport") != F.col("to_airport")))
-    return pairs.groupBy("airport", "carrier").agg(
-        F.sum(F.col("n_arr") * F.col("n_dep")).alias("connections"),
-        F.count_distinct("from_airport", "to_airport").alias("distinct_markets"))
+    legs = (current_operated_legs(flights)
+            .where(F.col("sched_arr_time").isNotNull() & (F.col("sched_arr_time") >= F.col("sched_dep_time")))
+            .withColumn("arr_min", clock_minutes("sched_arr_time")).withColumn("dep_min", clock_minutes("sched_dep_time")))
+    back = _meetings(legs, min_connect, max_connect, [F.col("origin").alias("other0")], [F.col("dest").alias("other0")])
+    connections = (_meetings(legs, min_connect, max_connect, [], []).union(back.withColumn("n", -F.col("n")))
+                   .groupBy("airport", "carrier").agg(F.sum("n").alias("connections")).where("connections > 0"))
+    arrivals = legs.groupBy("carrier", "flight_date", F.col("dest").alias("airport"), F.col("origin").alias("from_airport")).agg(
+        F.collect_set("arr_min").alias("arrivals"))
+    departures = legs.groupBy("carrier", "flight_date", F.col("origin").alias("airport"), F.col("dest").alias("to_airport")).agg(
+        F.collect_set("dep_min").alias("departures"))
+    meets = F.exists("arrivals", lambda a: F.exists("departures", lambda d: (d - a).between(min_connect, max_connect)))
+    markets = (arrivals.join(departures, ["carrier", "flight_date", "airport"])
+               .where((F.col("from_airport") != F.col("to_airport")) & meets)
+               .groupBy("airport", "carrier").agg(F.count_distinct("from_airport", "to_airport").alias("distinct_markets")))
+    return connections.join(markets, ["airport", "carrier"])
 
 
 def fleet_utilization_by_month_job(spark, data_dir):
