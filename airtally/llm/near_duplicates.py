@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.common import staged
+from airtally.operators.lookup import sized_broadcast
 from airtally.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -36,6 +37,8 @@ BANDS, ROWS = 32, 4
 BITS = 2
 # Sets are sent to every task while they take fewer bytes than this together, and joined beyond it.
 SENT_BYTES = 64 << 20
+# Up to this many ids are sent to the texts they pick; beyond it the texts are shuffled to them.
+SENT_IDS = 1_000_000
 # Estimates may fall short by this much: 5 standard deviations at similarity 0.75.
 MARGIN = 0.23
 # Before all of a band group is compared, its members get longer signatures with a closer margin.
@@ -135,7 +138,7 @@ def long_signatures(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits, pa.list_(pa.int64()))], names=["id", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary"))
-    return texts.join(ids, "id", "left_semi").mapInArrow(sign, "id bigint, bits array<bigint>")
+    return texts.join(sized_broadcast(ids, SENT_IDS), "id", "left_semi").mapInArrow(sign, "id bigint, bits array<bigint>")
 
 
 def estimate(a: Column, b: Column, count: int = BANDS * ROWS) -> Column:
@@ -160,7 +163,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             made = [shingle_set(t.as_py()).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(made, pa.binary())], names=["doc_id", "shingles"])
 
-    full = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(ends, "doc_id", "left_semi")
+    full = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(sized_broadcast(ends, SENT_IDS), "doc_id", "left_semi")
                   .mapInArrow(sets, "doc_id bigint, shingles binary"), "shingle-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
