@@ -10,10 +10,10 @@ similarity of two sets from a few bit counts. What passes the estimate
 Every group is reduced before anything is paired. Documents with equal sets
 are one class with one representative. In each band group, all members are
 first compared with one leader only; that joins most of a group of copies. While
-this finds links, members outside the group's main component meet another leader
-from it. In the end, members are compared with all of their band group that are
-still in another component, which is what could still be missing: a link between
-members of one component changes nothing.
+this finds many links, members outside the group's main component meet another
+leader from it. What can still be missing then are links between members in
+different components. Those are looked up exactly: two sets this similar have one
+of their rarest shingles in common.
 """
 
 from __future__ import annotations
@@ -41,12 +41,14 @@ SENT_BYTES = 64 << 20
 SENT_IDS = 1_000_000
 # Estimates may fall short by this much: 5 standard deviations at similarity 0.75.
 MARGIN = 0.23
-# Before all of a band group is compared, its members get longer signatures with a closer margin.
-LONG, LONG_MARGIN = 1024, 0.08
+# Further leaders are tried while at least one in so many of their pairs is a link.
+LEADERS_PAY = 10
+# How common shingles are is counted in this many slots (a power of two), one byte each when sent to tasks.
+SLOTS = 1 << 22
 
 _random = np.random.RandomState(5150)
 BYTE_VALUES = _random.randint(0, 1 << 63, 256, dtype=np.uint64)
-FACTORS = _random.randint(0, 1 << 63, LONG, dtype=np.uint64) * 2 + 1
+FACTORS = _random.randint(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * 2 + 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEPS = np.cumprod(np.full(1 << 12, STEP, dtype=np.uint64))
 
@@ -86,12 +88,9 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(_mixed(rolled + np.uint64(width)))
 
 
-def minima(shingles: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` MinHash minima of a non-empty set."""
-    out = np.empty(count, dtype=np.uint64)
-    for i in range(count):
-        out[i] = (shingles * FACTORS[i]).min()
-    return out
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The MinHash minima of a non-empty set."""
+    return np.array([(shingles * factor).min() for factor in FACTORS], dtype=np.uint64)
 
 
 def packed(low: np.ndarray) -> np.ndarray:
@@ -115,7 +114,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if not len(shingles):
                     rows.append((0, None, None, None, None))
                     continue
-                low = minima(shingles, BANDS * ROWS)
+                low = minima(shingles)
                 keys = np.zeros(BANDS, dtype=np.uint64)
                 for column in low.reshape(BANDS, ROWS).T:
                     keys = _mixed((keys + column) * STEP)
@@ -130,20 +129,10 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits array<bigint>")
 
 
-def long_signatures(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, bits`` with long signatures, for the documents in ``ids`` (``id``)."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = [packed(minima(shingle_set(t.as_py()), LONG)) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits, pa.list_(pa.int64()))], names=["id", "bits"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary"))
-    return texts.join(sized_broadcast(ids, SENT_IDS), "id", "left_semi").mapInArrow(sign, "id bigint, bits array<bigint>")
-
-
-def estimate(a: Column, b: Column, count: int = BANDS * ROWS) -> Column:
+def estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets from their packed low bits: the share of equal
     bit groups, less what unequal minima share by chance."""
+    count = BANDS * ROWS
     mask = F.lit(int("01" * 32, 2))
     unequal = F.lit(0)
     for i in range(count * BITS // 64):
@@ -183,6 +172,65 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def slots_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
+
+
+def rarity(texts: DataFrame) -> np.ndarray:
+    """For each slot of shingles, how many of the ``texts`` have one of them, on a
+    logarithmic scale: 0 for one text at most, 8 more for each doubling."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [slots_of(shingle_set(t.as_py())) for t in batch.column("text")]
+            found, n = np.unique(np.concatenate([*slots, np.empty(0, dtype=np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["slot", "n"])
+
+    shared = (texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+              .where("n > 1").select(F.col("slot").cast("int"), F.ceil(8 * F.log2("n")).cast("short").alias("level")).toArrow())
+    levels = np.zeros(SLOTS, dtype=np.uint8)
+    levels[shared["slot"].to_numpy()] = np.minimum(shared["level"].to_numpy(), 255)
+    return levels
+
+
+def sharing_rare_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``id, part, loose``) in different parts, one of them
+    loose, that share one of their rarest shingles. No similar pair is missing.
+
+    Order all shingles from rare to common. Similar sets of m and n shingles share at
+    least s = 75 / 175 * (m + n); so the first one they share has s - 1 others behind
+    it in both sets. The smaller set has it among its first seventh, the larger one
+    among its first quarter. Shingles of one text alone are left out.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary")).join(
+        sized_broadcast(members.select("id"), SENT_IDS), "id", "left_semi")
+    levels = docs.sparkSession.sparkContext.broadcast(rarity(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+                shingles = shingle_set(text.as_py())
+                size = len(shingles)
+                level = levels.value[slots_of(shingles)]
+                order = np.lexsort((shingles, level))[:size * (100 - SIMILAR) // 100 + 1]
+                place = np.flatnonzero(level[order])
+                rows.append(np.stack([np.full(len(place), doc_id), shingles[order[place]].view(np.int64),
+                                      np.full(len(place), size), place]))
+            columns = np.concatenate([np.empty((4, 0), dtype=np.int64), *rows], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "shingle", "n", "place"])
+
+    rare = staged(texts.mapInArrow(rarest, "id bigint, shingle bigint, n bigint, place bigint").join(members, "id"), "rare-shingles")
+    x = rare.alias("x")
+    y = rare.where(F.col("place") * (100 + SIMILAR) <= F.col("n") * (100 - SIMILAR)).alias("y")
+    least = SIMILAR * (F.col("x.n") + F.col("y.n"))
+    meet = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
+            & (F.struct("x.n", "x.id") > F.struct("y.n", "y.id"))
+            & ((F.col("x.n") - F.col("x.place")) * (100 + SIMILAR) >= least)
+            & ((F.col("y.n") - F.col("y.place")) * (100 + SIMILAR) >= least))
+    return (x.where("loose").join(y, meet).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .union(x.where("not loose").join(y.where("loose"), meet).select(F.col("y.id").alias("a"), F.col("x.id").alias("b"))).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` of every linked id: the smallest id reachable.
 
@@ -240,23 +288,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         again = staged(likely(apart.where("part <> main").select(F.col("lead").alias("a"), F.col("id").alias("b")))
                        .join(tried, ["a", "b"], "left_anti"), "pairs")
         more = staged(confirmed(again, docs), "links")
-        if not more.limit(1).count():
-            break
+        found = more.count()
         tried, links, turn = tried.union(again), links.union(more), turn + 1
+        if LEADERS_PAY * found <= again.count():
+            break
 
-    apart = apart.join(staged(long_signatures(docs, apart.select("id").distinct()), "long-signatures"), "id")
-    x, y = apart.where("part <> main").alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
-                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                   & (estimate(F.col("x.bits"), F.col("y.bits"), LONG) >= SIMILAR / 100 - LONG_MARGIN))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = staged(confirmed(staged(rest.join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "pairs"), docs), "links")
-    if more.limit(1).count():
+    loose = apart.groupBy("id", "part").agg(F.bool_or(F.col("part") != F.col("main")).alias("loose"))
+    rest = likely(sharing_rare_shingles(docs, staged(loose, "apart")))
+    more = staged(confirmed(staged(rest, "pairs"), docs), "links")
+    if found or more.limit(1).count():
         parts = components(links.union(more))
 
-    found = classes.join(parts, "id", "left").select(
+    placed = classes.join(parts, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    out = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b", "n_shingles"], "left")
+    out = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(placed, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -102,6 +102,26 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_shared_rare_shingles_find_every_similar_pair(spark):
+    """Copies with a few or many changed words, so that similarities lie on both sides of the limit."""
+    rng = random.Random(8)
+    rows = []
+    for doc_id in range(120):
+        text = [f"w{i}" for i in range(rng.choice([6, 60, 150, 160]))]
+        for _ in range(rng.randrange(4)):
+            text[rng.randrange(len(text))] = f"new{rng.randrange(50)}"
+        rows.append((doc_id, " ".join(text)))
+    sets = {d: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for d, t in rows}
+    loose = lambda d: d % 3 > 0
+    similar = {frozenset((a, b)) for a, b in product(sets, sets)
+               if a % 10 != b % 10 and (loose(a) or loose(b)) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    members = spark.createDataFrame([(d, d % 10, loose(d)) for d in sets], "id bigint, part bigint, loose boolean")
+    found = near_duplicates.sharing_rare_shingles(spark.createDataFrame(rows, "doc_id bigint, text string"), members).collect()
+    assert len(similar) > 100
+    assert similar <= {frozenset(pair) for pair in found}
+    assert all(loose(a) and a % 10 != b % 10 for a, b in found)
+
+
 def test_contamination_equals_brute_force(spark, docs, empty):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     all_texts = texts()
