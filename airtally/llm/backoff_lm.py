@@ -10,10 +10,10 @@ distribution sum to 1 exactly:
     P(w)     = d * c(w) / (N + 1)          if w was seen
              = what is left                for all unseen words together, as one class
 
-Words and pairs that make up at least 1 in ``TABLE`` tokens are kept in tables
-that every task holds: there can be at most TABLE of each, whatever the
-corpus. Rarer pairs are counted (the discounts need them) but left to back-off,
-and rarer words are looked up with a join.
+Every counted pair is scored with its own count. Counts stay in distributed
+tables. Only words and pairs that make up at least 1 in ``TABLE`` tokens are also
+sent to every task, which bounds what is sent and spares the joins their largest
+groups; all others are looked up with a join.
 """
 
 from __future__ import annotations
@@ -23,19 +23,24 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.common import fold, staged
-from airtally.llm.near_duplicates import STEP, _mixed, word_hashes
+from airtally.llm.near_duplicates import word_hashes
 from airtally.sources.tables import read_table
 
 TABLE = 4_000_000
 # Counts above this are trusted as they are.
 DISCOUNTED = 5
-START, END = np.uint64(1), np.uint64(2)
+# Ends each text, and so also stands before the first word of the next.
+END = np.uint64(2)
 # Tokens counted together before their counts leave a task.
 TOKENS_AT_ONCE = 3_000_000
+# Texts scored together.
+TEXTS_AT_ONCE = 500
+# Stands in place of the word before where a word is looked up alone.
+ALONE = 1 << 62
 
 
 def tokens_of(text: bytes | None) -> np.ndarray:
@@ -43,25 +48,26 @@ def tokens_of(text: bytes | None) -> np.ndarray:
     return np.append(word_hashes(text or b""), END)
 
 
-def counted(texts: DataFrame, keys_of) -> DataFrame:
-    """``key, n``: how often each key occurs that ``keys_of`` makes of a text's tokens."""
+def counted(texts: DataFrame, names: list[str], columns_of) -> DataFrame:
+    """``names, n``: how often each combination occurs that ``columns_of`` makes of the texts' tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text in batch.column("text"):
-                held.append(keys_of(tokens_of(text.as_py())))
+                held.append(tokens_of(text.as_py()))
                 size += len(held[-1])
                 if size >= TOKENS_AT_ONCE:
-                    yield sums(held)
+                    yield from sums(held)
                     held, size = [], 0
         if held:
-            yield sums(held)
+            yield from sums(held)
 
-    def sums(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+    def sums(held: list[np.ndarray]) -> list[pa.RecordBatch]:
+        found = pa.table(list(columns_of(np.concatenate(held))), names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        return found.select([*names, "count_all"]).rename_columns([*names, "n"]).to_batches()
 
-    return texts.select(F.col("text").cast("binary")).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    kinds = "".join(f"{name} bigint, " for name in names)
+    return texts.select(F.col("text").cast("binary")).mapInArrow(count, kinds + "n bigint").groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def census(counts: DataFrame) -> tuple[DataFrame, Observation]:
@@ -83,16 +89,8 @@ def discounts(seen: dict[str, int]) -> list[float]:
     return out
 
 
-def discounted(counts: np.ndarray, factors: list[float]) -> np.ndarray:
-    return counts * np.where(counts <= DISCOUNTED, np.array(factors)[np.minimum(counts, DISCOUNTED)], 1.0)
-
-
-def collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their counts, of a table that TABLE bounds."""
-    found = counts.toArrow()
-    keys = found.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], found.column("n").to_numpy()[order]
+def discounted(n: Column, factors: list[float]) -> Column:
+    return F.when(n <= DISCOUNTED, n * F.get(F.array(*map(F.lit, factors)), n.cast("int"))).otherwise(n.cast("double"))
 
 
 def place_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -103,6 +101,19 @@ def place_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def ids_of(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The place of each token among the common words ``keys``; of others the hash, made negative."""
+    at = place_in(keys, tokens)
+    return np.where(at >= 0, at, (tokens | np.uint64(1 << 63)).view(np.int64))
+
+
+def beside(pairs: DataFrame, side: str, words: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``words`` for the word on one side. Common words are sent to the pairs."""
+    named, common = words.withColumnRenamed("id", side), F.col(side) >= 0
+    return pairs.where(common).join(F.broadcast(named.where(common)), side).unionByName(
+        pairs.where(~common).join(named.where(~common), side))
+
+
 def score(docs: DataFrame, learn: DataFrame) -> DataFrame:
     """Every row of ``docs`` (``doc_id, text``) with its log10 probability under
     a model of the texts in ``learn``: ``doc_id, n_tokens, n_known,
@@ -114,87 +125,86 @@ def score(docs: DataFrame, learn: DataFrame) -> DataFrame:
     With nothing to learn from, every token is unseen and both scores are 0.
     """
     spark = docs.sparkSession
-    words, seen = census(counted(learn, lambda tokens: tokens))
+    words, seen = census(counted(learn, ["key"], lambda tokens: [tokens.view(np.int64)]))
     words = staged(words, "word-counts")
     of_words = seen.get
     total, distinct = of_words["total"], of_words["distinct"]
     frequent = F.col("n") * TABLE >= total
-    keys, counts = collected(words.where(frequent))
-    factors = discounts(of_words)
-    freed = 1 + sum((1 - factors[r]) * r * of_words[f"n{r}"] for r in range(1, DISCOUNTED + 1))
-    p_words = discounted(counts, factors) / (total + 1)
-
-    # A pair of frequent words is named by their places, so that it can be read back; other pairs by a hash.
-    known = spark.sparkContext.broadcast(keys)
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        return pair_keys(known.value, tokens)[0]
-
-    pairs, seen = census(counted(learn, pairs_of))
-    pairs = staged(pairs.where(frequent & (F.col("key") >= 0)), "pair-counts")
-    pair_factors = discounts(seen.get)
-    pair, n = collected(pairs)
-    before, after = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    # Place 0 stands for the start of a text, which occurs as often as the end.
-    ends = place_in(keys, np.array([END]))[0]
-    histories = np.concatenate([[counts[ends] if ends >= 0 else 0], counts])
-    p_pairs = discounted(n, pair_factors) / (histories[before] + 1)
-    free = 1 - np.bincount(before, p_pairs, len(histories))
-    rest = 1 - np.bincount(before, p_words[after - 1], len(histories))
-    backoff = np.log10(np.maximum(free, 1e-300) / np.maximum(rest, 1e-300))
-    model = spark.sparkContext.broadcast(
-        (keys, np.log10(p_words), np.log10((counts + 1) / (total + distinct + 1)), pair, np.log10(p_pairs), backoff))
+    known = spark.sparkContext.broadcast(np.sort(words.where(frequent).select("key").toArrow().column("key").to_numpy().view(np.uint64)))
 
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, log_words, log_base, pair, log_pairs, backoff = model.value
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                tokens = tokens_of(text.as_py())
-                named, at, history = pair_keys(keys, tokens)
-                stored = place_in(pair, named)
-                usual = at >= 0
-                by_pair, by_word = stored >= 0, (stored < 0) & usual
-                weight = np.where(history >= 0, backoff[np.maximum(history, 0)], 0.0)[~by_pair].sum()
-                rows.append((len(tokens), int(usual.sum()), float(log_base[at[usual]].sum()),
-                             float(log_pairs[stored[by_pair]].sum() + log_words[at[by_word]].sum() + weight),
-                             tokens[~usual].view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))))],
-                names=["row", "doc_id", "n_tokens", "n_usual", "base", "score", "others"])
+            ids = ids_of(known.value, batch.column("key").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column("n")], names=["id", "n"])
 
+    def pairs_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = ids_of(known.value, tokens)
+        return np.roll(ids, 1), ids
+
+    factors = discounts(of_words)
+    unseen = log10((1 + sum((1 - factors[r]) * r * of_words[f"n{r}"] for r in range(1, DISCOUNTED + 1))) / (total + 1))
+    words = staged(words.mapInArrow(numbered, "id bigint, n bigint").withColumn("p", discounted(F.col("n"), factors) / (total + 1)), "words")
+    pairs, seen = census(counted(learn, ["before", "after"], pairs_of))
+    pairs = staged(pairs, "pair-counts")
+    taken = discounted(F.col("n"), discounts(seen.get))
+
+    # What the pairs of a word leave free, over what single words have left beside them, is its back-off weight.
+    followed = beside(pairs, "after", words.select("id", "p")).groupBy(F.col("before").alias("id")).agg(
+        F.sum(taken).alias("taken"), F.sum("p").alias("covered"))
+    free, rest = 1 - F.col("taken") / (F.col("n") + 1), F.greatest(1 - F.col("covered"), F.lit(1e-300))
+    weights = staged(words.join(followed, "id", "left").select(
+        "id", "n", F.log10("p").alias("log_p"), F.coalesce(F.log10(free / rest), F.lit(0.0)).alias("backoff")), "word-weights")
+    # A text's score is the sum of its words' probabilities and back-off weights, and of what each counted pair gains over these.
+    gains = beside(beside(pairs, "after", weights.select("id", "log_p")), "before",
+                   weights.select("id", (F.col("backoff") + F.log10(F.col("n") + 1)).alias("history"))).withColumn(
+        "value", F.log10(taken) - F.col("history") - F.col("log_p"))
+
+    usual = weights.where("id >= 0").select("id", (F.col("log_p") + F.col("backoff")).alias("value"), F.log10(F.col("n") + 1).alias("base")).toArrow().sort_by("id")
+    common = gains.where(frequent).select((F.shiftleft("before", 32) + F.col("after")).alias("pair"), "value").toArrow().sort_by("pair")
+    model = spark.sparkContext.broadcast([usual.column("value").to_numpy(), usual.column("base").to_numpy(),
+                                          common.column("pair").to_numpy(), common.column("value").to_numpy()])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    partial = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary")).mapInArrow(
-        evaluate, f"row bigint, doc_id {kind}, n_tokens bigint, n_usual bigint, base double, score double, others array<bigint>")
-        if total else docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (F.coalesce(
-            F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_usual"),
-            F.lit(0.0).alias("base"), F.lit(0.0).alias("score"), F.array().cast("array<bigint>").alias("others")), "partial-scores")
-
-    rare = words.where(~frequent)
-    factor = F.get(F.array(*map(F.lit, factors)), F.col("n").cast("int"))
-    p_rare = F.when(F.col("n") <= DISCOUNTED, F.col("n") * factor).otherwise(F.col("n")) / (total + 1)
-    looked_up = (partial.select("row", F.explode("others").alias("key")).join(rare, "key", "left")
-                 .groupBy("row").agg(F.count("n").alias("n_rare"),
-                                     F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(total + distinct + 1))).alias("rare_base"),
-                                     F.sum(F.coalesce(F.log10(p_rare), F.lit(log10(freed / (total + 1))))).alias("rare_score")))
-    zero = F.lit(0.0)
-    return partial.drop("others").join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_usual") + F.coalesce("n_rare", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))
+    columns = ["row", "doc_id", "n_tokens", "n_usual", "usual_base", "usual_score", "before", "after"]
 
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text, with what the task knows of it, and one for each word or pair to look up."""
+        values, bases, common, gained = model.value
+        for whole in batches:
+            for start in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                texts = [tokens_of(text.as_py()) for text in batch.column("text")]
+                sizes, rows = np.array([len(t) for t in texts]), batch.column("row").to_numpy()
+                first = np.cumsum(sizes) - sizes
+                before, after = pairs_of(np.concatenate(texts))
+                usual = after >= 0
+                pair = np.where(usual & (before >= 0), (before << 32) + np.maximum(after, 0), -1)
+                stored = place_in(common, pair)
+                sums, base = np.full(len(after), unseen), np.zeros(len(after))
+                sums[usual], base[usual] = values[after[usual]], bases[after[usual]]
+                sums[stored >= 0] += gained[stored[stored >= 0]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(np.add.reduceat(usual.astype(np.int64), first)),
+                     pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(sums, first)), pa.nulls(len(rows), pa.int64()), batch.column("row")],
+                    names=columns)
+                of, rare, other = np.repeat(rows, sizes), ~usual, stored < 0
+                asked = np.concatenate([of[rare], of[other]])
+                nothing = [pa.nulls(len(asked), t) for t in (batch.column("doc_id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(asked), *nothing, pa.array(np.concatenate([np.full(rare.sum(), ALONE), before[other]])),
+                     pa.array(np.concatenate([after[rare], after[other]]))], names=columns)
 
-def pair_keys(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: the key of the pair it ends, its place among ``keys``
-    (-1: rare), and the place of the word before it plus 1 (0: start of the text, -1: rare)."""
-    at = place_in(keys, tokens)
-    history = np.concatenate([[0], np.where(at[:-1] >= 0, at[:-1] + 1, -1)])
-    hashed = _mixed(np.concatenate([[START], tokens[:-1]]) * STEP + tokens) | np.uint64(1 << 63)
-    both = (at >= 0) & (history >= 0)
-    named = (np.maximum(history, 0).astype(np.uint64) << np.uint64(32)) | np.maximum(at + 1, 0).astype(np.uint64)
-    return np.where(both, named, hashed), at, history
+    zero = F.lit(0.0)
+    lookup = gains.where(~frequent).select("before", "after", "value", F.lit(0).alias("known"), zero.alias("base")).unionByName(
+        weights.where("id < 0").select(F.lit(ALONE).alias("before"), F.col("id").alias("after"), (F.col("log_p") + F.col("backoff") - unseen).alias("value"),
+                                       F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base")))
+    asked = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary")).mapInArrow(
+        evaluate, f"row bigint, doc_id {kind}, n_tokens bigint, n_usual bigint, usual_base double, usual_score double, before bigint, after bigint")
+    total_of = lambda *names: sum(F.coalesce(F.sum(name), F.lit(0)) for name in names)
+    return asked.join(lookup, ["before", "after"], "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total_of("n_usual", "known").cast("long").alias("n_known"),
+        total_of("usual_base", "base").alias("base"), total_of("usual_score", "value").alias("score")).select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"), "score")
 
 
 def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

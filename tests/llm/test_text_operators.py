@@ -174,6 +174,16 @@ def test_language_model_sums_to_one(spark):
     assert sum(by_length.values()) + by_length[7] * ratio / (1 - ratio) == pytest.approx(1, abs=0.01)
 
 
+def test_language_model_scores_rare_pairs_by_their_counts(docs, monkeypatch):
+    """Scores do not depend on how many words and pairs are sent to tasks."""
+    whole = by_id(backoff_lm.score(docs, docs))
+    for table in (1, 50):
+        monkeypatch.setattr(backoff_lm, "TABLE", table)
+        got = by_id(backoff_lm.score(docs, docs))
+        assert all(got[i]["n_known"] == row["n_known"] for i, row in whole.items())
+        assert all(math.isclose(got[i][c], row[c], rel_tol=1e-9) for i, row in whole.items() for c in ("base_score", "score"))
+
+
 def test_lines_that_repeat_are_removed_once(spark, empty):
     passage = " ".join(f"word{i}" for i in range(60))
     several = "\n".join(f"line {i} of a passage with some text" for i in range(12))
