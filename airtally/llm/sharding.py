@@ -2,8 +2,10 @@
 
 Documents of one group (equal texts, unless another grouping is given) are
 linked. In each round, every document asks for the open shard that holds most of
-its group, and moves there as far as the shard has room. What is not linked, or
-found no room, fills the shards up, so their row counts differ by one at most.
+its group, and moves there as far as the shard has room. Parts of a small group that
+sit in full shards, where the others cannot follow, ask for an open one too. Who may move is
+drawn anew in each round. What is not linked, or found no room, fills the shards up, so their
+row counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ SHARDS = 24
 ROUNDS = 8
 
 
-def unit(*columns: str) -> Column:
+def unit(*columns: str | Column) -> Column:
     """A number from 0 to 1 drawn by hash."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
@@ -27,28 +29,34 @@ def propagate(linked: DataFrame, room: int, shards: int = SHARDS, rounds: int =
     """``linked`` (``group, n_group, _pick``) with ``shard``, about ``room`` documents per shard at most."""
     state = staged(linked.withColumn("shard", F.pmod("_pick", F.lit(shards)).cast("int")), "labels")
     every = linked.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    # Small groups move whole.
+    small = F.col("n_group") * 100 <= room
     for turn in range(rounds):
         votes = state.groupBy("group", "shard").agg(F.count("*").alias("votes"))
         load = votes.groupBy("shard").agg(F.sum("votes").alias("held"))
         free = every.join(load, "shard", "left").select("shard", (F.lit(room) - F.coalesce("held", F.lit(0))).alias("free"))
-        best = (votes.join(F.broadcast(free.where("free > 0")), "shard").groupBy("group")
+        votes = votes.join(F.broadcast(free), "shard")
+        best = (votes.where("free > 0").groupBy("group")
                 .agg(F.max(F.struct("votes", (-F.col("shard")).alias("order"))).alias("best"))
                 .select("group", F.col("best.votes").alias("most"), (-F.col("best.order")).alias("wish")))
-        asked = (state.join(votes, ["group", "shard"]).join(best, "group", "left")
-                 .withColumn("wish", F.when((F.col("most") > F.col("votes")) | ((F.col("most") == F.col("votes")) & (F.col("wish") < F.col("shard"))),
-                                            F.col("wish"))).drop("votes", "most"))
+        opened = free.where("free > 0").agg(F.sort_array(F.collect_list("shard")).alias("opened"))
+        # A split group without an open shard of its own meets in any open one.
+        meeting = F.get("opened", F.pmod(F.xxhash64("group", F.lit(turn)), F.greatest(F.size("opened"), F.lit(1))).cast("int"))
+        full = F.col("free") <= 0
+        asked = (state.join(votes, ["group", "shard"]).join(best, "group", "left").crossJoin(F.broadcast(opened))
+                 .withColumn("wish", F.when(small & full & (F.col("votes") < F.col("n_group")), F.coalesce("wish", meeting))
+                             .when((F.col("most") > F.col("votes")) | ((F.col("most") == F.col("votes")) & (full | (F.col("wish") < F.col("shard")))),
+                                   F.col("wish"))).drop("votes", "most", "free", "opened"))
         asked = staged(asked, "wishes")
+        if asked.where("wish is not null").isEmpty():
+            break
         # A shard with less room than wishes takes that share of them: small groups whole, large ones in part.
         quota = (asked.where("wish is not null").groupBy("wish").agg(F.count("*").alias("asking"))
                  .join(free.withColumnRenamed("shard", "wish"), "wish").select("wish", (F.col("free") / F.col("asking")).alias("quota")))
-        draw = F.when(F.col("n_group") * 100 <= room, unit("group", "wish")).otherwise(unit("_pick", "wish"))
+        draw = F.when(small, unit("group", "wish", F.lit(turn))).otherwise(unit("_pick", "wish", F.lit(turn)))
         moves = F.coalesce(draw < F.col("quota"), F.lit(False))
-        state = staged(asked.join(F.broadcast(quota), "wish", "left").withColumn("moved", moves)
-                       .withColumn("shard", F.when(F.col("moved"), F.col("wish")).otherwise(F.col("shard"))).drop("wish", "quota"), "labels")
-        moved = state.where("moved").limit(1).count()
-        state = state.drop("moved")
-        if not moved:
-            break
+        state = staged(asked.join(F.broadcast(quota), "wish", "left")
+                       .withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "quota"), "labels")
     return state
 
 

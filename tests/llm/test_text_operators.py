@@ -239,6 +239,17 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
     assert sharding.sharded(empty).count() == 0
 
 
+@pytest.mark.parametrize("same, paired", [(4000, 600), (0, 8000)])
+def test_pairs_share_a_shard_beside_full_shards(spark, same, paired):
+    text = F.when(F.col("id") < same, "same").when(F.col("id") < same + paired, F.concat(F.lit("pair "), F.floor(F.col("id") / 2).cast("string"))).otherwise(
+        F.concat(F.lit("single "), F.col("id").cast("string")))
+    rows = spark.range(12000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    placed = {r["doc_id"]: r["shard"] for r in sharding.sharded(rows).collect()}
+    assert set(Counter(placed.values()).values()) == {500}
+    split = sum(placed[i] != placed[i + 1] for i in range(same, same + paired, 2))
+    assert split <= 0.01 * paired / 2
+
+
 def test_toxicity_ignores_the_group_named(spark, empty):
     """Insults are learned; which group a neutral sentence names does not matter."""
     rng = random.Random(1)
