@@ -2,51 +2,67 @@
 
 Each text's lines are grouped into chunks whose borders depend only on the
 lines around them, so a passage is cut alike in every document that holds it.
-Chunks of several lines, and single long lines, that occur more than once are
+Besides, the shortest runs of lines that reach 50 words are taken from and up to every line;
+together they cover every repeated passage of that length.
+Chunks of several lines, single long lines and runs that occur more than once are
 removed everywhere but at their first place, after their bytes have been compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.common import staged
+from airtally.llm.common import WORD, staged
 from airtally.sources.tables import read_table
 
 # A chunk ends after 1 of this many lines on average.
 LINES = 3
-# A line with this many words is a chunk of its own.
+# A line with this many words is a chunk of its own, and runs of lines reach as many.
 LONG_LINE_WORDS = 50
 # Chunks of fewer characters are too ordinary to count as copied.
 FEWEST_CHARS = 40
 
 
 def with_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, lines, chunks``: for each chunk, the number of lines before it
-    and up to its end (a last entry without an end says how many lines there are)."""
+    """``doc_id, lines, chunks``: for each chunk and run, the number of lines before it and up to its end."""
     # inline() makes these lists once for each text; a lambda below would
     # otherwise split the text again for every line.
     marked = docs.select("doc_id", F.inline(F.array(F.struct(
         F.split("text", "\n", -1).alias("lines"),
-        F.expr(f"""transform(split(text, '\n', -1), l -> struct(xxhash64(l) AS hash,
-            length(l) - length(replace(l, ' ', '')) >= {LONG_LINE_WORDS - 1} AS long))""").alias("marks")))))
+        F.transform(F.split("text", "\n", -1), lambda line: F.struct(
+            F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))).alias("marks")))))
     # The rolling hash covers a line and the one before it.
     ends = F.expr(f"""filter(sequence(1, size(marks)), i -> i = size(marks)
-        OR marks[i - 1].long OR marks[i].long
+        OR marks[i - 1].words >= {LONG_LINE_WORDS} OR marks[i].words >= {LONG_LINE_WORDS}
         OR pmod(xxhash64(if(i > 1, marks[i - 2].hash, 0), marks[i - 1].hash), {LINES}) = 0)""")
-    return marked.select("doc_id", "lines", ends.alias("stop")).select(
-        "doc_id", "lines", F.arrays_zip(F.concat(F.array(F.lit(0)), "stop").alias("start"), "stop").alias("chunks"))
+    # Blank lines reach nothing, so a run lies within as many of the others as it has words.
+    cut = marked.select("doc_id", F.inline(F.array(F.struct("lines", ends.alias("ends"), F.expr(
+        "filter(transform(marks, (m, i) -> struct(i AS line, m.words AS words)), m -> m.words > 0)").alias("full")))))
+    chunks = F.expr("transform(ends, (e, i) -> struct(if(i > 0, ends[i - 1], 0) AS start, e AS stop))")
+
+    def runs(near: str) -> Column:
+        """From each line that is not long over the lines ``near``, nearest first."""
+        return F.expr(f"""filter(transform(filter(transform(full, (m, i) -> struct(i, m.words)), m -> m.words < {LONG_LINE_WORDS}),
+            m -> aggregate({near}, struct(0 AS words, full[m.i].line AS start, full[m.i].line + 1 AS stop),
+                (r, x) -> if(r.words >= {LONG_LINE_WORDS}, r,
+                    struct(r.words + x.words AS words, least(r.start, x.line) AS start, greatest(r.stop, x.line + 1) AS stop)))),
+            r -> r.words >= {LONG_LINE_WORDS})""")
+
+    found = F.concat(runs(f"slice(full, m.i + 1, {LONG_LINE_WORDS})"),
+                     runs(f"reverse(slice(full, greatest(m.i + 2 - {LONG_LINE_WORDS}, 1), least(m.i + 1, {LONG_LINE_WORDS})))"))
+    return cut.select("doc_id", "lines", F.concat(chunks, F.transform(found, lambda r: F.struct(
+        r["start"].alias("start"), r["stop"].alias("stop")))).alias("chunks"))
 
 
 def chunk_rows(chunked: DataFrame, chunks: str) -> DataFrame:
     """One row for each of the ``chunks`` that count: ``doc_id, start, stop, passage``."""
-    rows = chunked.select("doc_id", "lines", F.explode(chunks).alias("c")).where("c.stop IS NOT NULL")
+    rows = chunked.select("doc_id", "lines", F.explode(chunks).alias("c"))
     own = rows.withColumn("own", F.expr("slice(lines, c.start + 1, c.stop - c.start)"))
     return (own.select("doc_id", "c.start", "c.stop", F.array_join("own", "\n").alias("passage"))
             .where((F.length("passage") >= FEWEST_CHARS)
                    & ((F.col("stop") - F.col("start") > 1)
-                      | (F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))) >= LONG_LINE_WORDS - 1))))
+                      | (F.regexp_count("passage", F.lit(WORD)) >= LONG_LINE_WORDS))))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -65,8 +81,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     suspects = hashed.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
     passages = staged(with_lines(texts).join(suspects, "doc_id").transform(lambda d: chunk_rows(d, "found")).distinct(), "passages")
-    first = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    extra = (passages.join(first, "passage").where(F.struct("doc_id", "start") != F.col("first"))
+    first = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A run may overlap its own first place, which stays whole.
+    extra = (passages.join(first, "passage").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.stop")))
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
     kept = F.expr("filter(lines, (l, i) -> NOT exists(gone, g -> i >= g.start AND i < g.stop))")
     lines = F.coalesce(F.size("lines"), F.lit(0))

@@ -196,6 +196,19 @@ def test_lines_that_repeat_are_removed_once(spark, empty):
     assert line_chunks.without_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_short_lines_are_removed_whole(spark):
+    rng = random.Random(4)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passages = ["\n".join(line(n) for n in sizes) for sizes in ([30, 25], [10, 10, 10, 40, 5], [20, 20, 20], [12] * 5, [3, 49]) for _ in range(8)]
+    rows = [(i + 100 * k, f"{line(4)}\n{p}\n{line(6)}") for k in (0, 1) for i, p in enumerate(passages)]
+    rows.append((999, "\n".join(["again"] * 120)))
+    got = by_id(line_chunks.without_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    for doc_id, text in rows[:-1]:
+        lines = text.split("\n")
+        assert got[doc_id]["text"] == (text if doc_id < 100 else f"{lines[0]}\n{lines[-1]}")
+    assert got[999]["text"].count("again") >= 50
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = mixing.with_copies(docs).collect()
     assert len(rows) == docs.count()
