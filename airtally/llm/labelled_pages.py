@@ -32,3 +32,6 @@ PAGES = [
     """<html><body><section><h1>Title</h1><h3>Subtitle of the text</h3><p>Content in a section, sentences and all.</p></section><section class="discussion responses" id="disqus" data-main="0"><p>Reader wrote: this was not what I expected at all.</p></section>
     <div class="disclaimer legal copyright" data-main="0"><p>All content is provided without warranty.</p></div><div class="advertisement ad" id="ad" data-main="0">Win a prize</div></body></html>""",
 ]
+
+# Class names of elements that sites put around all they show.
+WRAPPERS = ["", "site", "wrapper", "container", "page", "", "layout", "root app", "outer", "inner", "", "row", "grid", "columns", "content-area", "body"]

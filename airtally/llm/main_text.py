@@ -2,9 +2,10 @@
 
 Every block element is a node that either belongs to the article (or encloses
 it) or does not. A potential between parent and child says how likely a child
-is to follow its parent, given the child's tag, names and text. Messages passed up
-from the leaves and down from the root give each node's exact marginal.
-The potentials are counted on labelled pages.
+with its tag and names is to stand in its parent, so that an article speaks for all that encloses
+it. Messages passed up from the leaves and down from the root give each node's marginal.
+The potentials are counted on made-up labelled pages, and on a sample of the given pages
+that mark their article themselves; both are also learned inside wrappers of many names.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.labelled_pages import PAGES
+from airtally.llm.labelled_pages import PAGES, WRAPPERS
 from airtally.sources.tables import read_table
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
@@ -33,6 +34,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+# Names such as has-sidebar tell what else is on the page, not what the element is.
+ELSEWHERE = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
+# Pages with an article or main element that are learned from.
+SAMPLE = 200
+
+
 class Node:
     __slots__ = ("parent", "tag", "names", "label", "words", "linked")
 
@@ -103,47 +110,84 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     return nodes, blocks
 
 
-def observed(tag: str, names: str) -> list[str]:
-    """What is seen of an element: its tag and the words of its class, id and role."""
-    return ["<" + tag, *("." + n for n in set(re.findall(r"[a-z]+", names)) or ["unnamed"])]
+def label_by_elements(nodes: list[Node]) -> bool:
+    """Label a page by its own article elements, or else main elements; False if it has none."""
+    tags = {node.tag for node in nodes}
+    mark = next((tag for tag in ("article", "main") if tag in tags), None)
+    for node in nodes:
+        inside = node.parent >= 0 and nodes[node.parent].label
+        node.label = int(node.tag == mark or bool(inside) and node.tag not in ("nav", "aside", "form", "footer"))
+    for i in range(len(nodes) - 1, 0, -1):
+        if nodes[i].label and nodes[i].tag == mark:
+            while i >= 0:
+                nodes[i].label, i = 1, nodes[i].parent
+    return mark is not None
+
+
+def wrapped(nodes: list[Node], names: list[str]) -> list[Node]:
+    """The elements of a page with one more div for each of ``names`` around all that its body holds."""
+    body = next((i for i, node in enumerate(nodes) if node.tag == "body"), 0)
+    added = [Node(body if not k else body + k, "div", name, 1) for k, name in enumerate(names)]
+    moved = []
+    for node in nodes[body + 1:]:
+        parent = body + len(names) if node.parent == body else node.parent + len(names) * (node.parent > body)
+        moved.append(Node(parent, node.tag, node.names, node.label))
+        moved[-1].words, moved[-1].linked = node.words, node.linked
+    return nodes[:body + 1] + added + moved
 
 
 class ContentModel:
-    """Potentials counted on labelled pages: of a child's state given its
-    parent's and what is seen of the child, and of link-heavy text given the state."""
-
-    def __init__(self, pages: list[str], smoothing: float = 0.1):
-        pairs, seen, links = Counter(), Counter(), Counter()
-        for page in pages:
-            nodes, _ = parse(page)
-            for node in nodes[1:]:
-                pair = (nodes[node.parent].label, node.label)
-                pairs[pair] += 1
-                seen.update((pair, sign) for sign in observed(node.tag, node.names))
-                links[node.label, 2 * node.linked > node.words] += node.words > 0
-        self.pairs, self.seen, self.smoothing = pairs, seen, smoothing
-        self.known = {sign for _, sign in seen}
+    """Potentials counted on labelled pages: of a child's state and what is seen
+    of it given its parent's state, and of link-heavy text given the state.
+    ``own`` holds pages labelled by their own elements; together they weigh as much as ``pages``."""
+
+    def __init__(self, pages: list[str], own: list[str] = (), smoothing: float = 0.1):
+        self.pairs, self.seen, self.smoothing = Counter(), Counter(), smoothing
+        self.known: set[str] = set()
+        links = Counter()
+        examples = [(parse(page)[0], 1.0) for page in pages]
+        marked = [nodes for nodes in (parse(page)[0] for page in own) if label_by_elements(nodes)]
+        examples += [(nodes, len(pages) / len(marked)) for nodes in marked]
+        for nodes, _ in examples:
+            self.known.update(sign for node in nodes for sign in self.signs(node.tag, node.names))
+        self.known.update("." + word for name in WRAPPERS for word in re.findall(r"[a-z]+", name))
+        self.known.add(".unnamed")
+        for k, (nodes, weight) in enumerate(examples):
+            for depth in range(4):
+                names = [WRAPPERS[(7 * k + 3 * depth + i) % len(WRAPPERS)] for i in range(depth)]
+                for node in (page := wrapped(nodes, names))[1:]:
+                    pair = (page[node.parent].label, node.label)
+                    self.pairs[pair] += weight
+                    for sign in self.observed(node.tag, node.names):
+                        self.seen[pair, sign] += weight
+                    links[node.label, 2 * node.linked > node.words] += weight * (node.words > 0)
         self.links = {linked: [(links[y, linked] + smoothing) / (links[y, True] + links[y, False] + 2 * smoothing) for y in (0, 1)]
                       for linked in (True, False)}
         self.kept: dict[tuple[str, str], tuple] = {}
 
+    @staticmethod
+    def signs(tag: str, names: str) -> list[str]:
+        return ["<" + tag, *("." + n for n in sorted(set(re.findall(r"[a-z]+", ELSEWHERE.sub(" ", names)))))]
+
+    def observed(self, tag: str, names: str) -> list[str]:
+        """What is seen of an element: its tag and the known words of its class, id and role."""
+        found = [sign for sign in self.signs(tag, names) if sign in self.known]
+        return found if any(sign[0] == "." for sign in found) else [*found, ".unnamed"]
+
     def potential(self, tag: str, names: str) -> tuple[tuple[float, float], tuple[float, float]]:
-        """Probability of each state of a child (columns) for each state of its parent (rows)."""
+        """How likely such a child in each state (columns) is in a parent of each state (rows), up to a common factor."""
         if (tag, names) not in self.kept:
             if len(self.kept) > 100_000:
                 self.kept.clear()
-            table = []
-            for parent in (0, 1):
-                total = []
-                for child in (0, 1):
-                    n = self.pairs[parent, child] + self.smoothing
-                    total.append(log(n) + sum(log((self.seen[(parent, child), o] + self.smoothing) / (n + self.smoothing))
-                                              for o in observed(tag, names) if o in self.known))
-                # Nothing inside an element that is not part of the article belongs to it.
-                share = 1 / (1 + exp(min(50.0, total[0] - total[1]))) if parent else 1e-3
-                share = min(max(share, 1e-6), 1 - 1e-6)
-                table.append((1 - share, share))
-            self.kept[tag, names] = tuple(table)
+            signs, table = self.observed(tag, names), []
+            for parent, child in ((0, 0), (1, 0), (1, 1)):
+                n = self.pairs[parent, child] + self.smoothing
+                table.append(log(n / (self.pairs[parent, 0] + self.pairs[parent, 1] + 2 * self.smoothing))
+                             + sum(log((self.seen[(parent, child), o] + self.smoothing) / (n + self.smoothing)) for o in signs))
+            most = max(table)
+            outside, left, inside = (exp(max(x - most, -14.0)) for x in table)
+            # Nothing inside an element that is not part of the article belongs to it.
+            self.kept[tag, names] = ((outside, 1e-6 * inside), (left, inside))
         return self.kept[tag, names]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
@@ -156,10 +200,13 @@ class ContentModel:
         for node in nodes:
             vote = self.links[2 * node.linked > node.words] if node.words else (1.0, 1.0)
             below.append([v ** (1 / max(1, siblings[node.parent])) for v in vote])
+        # So do siblings that look alike on what encloses them.
+        alike = Counter((node.parent, node.tag, node.names) for node in nodes)
         up: list = [None] * n
         for i in range(n - 1, 0, -1):
             t, b, over = tables[i], below[i], below[nodes[i].parent]
-            up[i] = tuple(t[y][0] * b[0] + t[y][1] * b[1] for y in (0, 1))
+            share = 1 / alike[nodes[i].parent, nodes[i].tag, nodes[i].names]
+            up[i] = tuple((t[y][0] * b[0] + t[y][1] * b[1]) ** share for y in (0, 1))
             a, c = over[0] * up[i][0], over[1] * up[i][1]
             over[0], over[1] = a / (a + c), c / (a + c)
         out = [1.0] * n
@@ -184,11 +231,14 @@ class ContentModel:
 def with_main_text(pages: DataFrame, labelled: list[str] = PAGES, markup: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page; empty for null pages
     and pages without an article. Other columns pass unchanged. ``labelled``
-    holds training pages (see ``labelled_pages``)."""
+    holds training pages (see ``labelled_pages``); up to SAMPLE of the given pages that have
+    an article or main element, picked by hash, are learned from as well."""
+    own = [r[0] for r in pages.select(markup).where(F.col(markup).rlike(r"(?i)<(article|main)[\s>]"))
+           .orderBy(F.xxhash64(markup), markup).limit(SAMPLE).collect()]
+    model = ContentModel(labelled, own)
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = ContentModel(labelled)
         for found in batches:
             yield pd.Series([model.main_text(page) for page in found], dtype="object")
 

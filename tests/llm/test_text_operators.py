@@ -289,3 +289,13 @@ def test_toxicity_ignores_the_group_named(spark, empty):
 ])
 def test_main_text(page, text):
     assert main_text.ContentModel(main_text.PAGES).main_text(page) == text
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 6])
+@pytest.mark.parametrize("name", ["site", "unheardof", "has-sidebar"])
+def test_main_text_inside_wrappers(name, depth):
+    model = main_text.ContentModel(main_text.PAGES)
+    for start, end in (("<article>", "</article>"), ("", "")):
+        page = (f"<html><body><nav><ul><li><a>Home</a></li></ul></nav>{f'<div class={name}>' * depth}{start}<h1>Head</h1><p>Some words of the article.</p>"
+                f"{end}{'</div>' * depth}<footer><p>Imprint</p></footer></body></html>")
+        assert model.main_text(page) == "Head\n\nSome words of the article."
