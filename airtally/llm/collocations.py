@@ -35,7 +35,7 @@ END = b"\n"
 # Bits of a sieve: 16 MB, whatever the data.
 SIEVE_BITS = 27
 # Words counted together before their counts leave a task.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 
 
 def chunks_of(text: bytes, chunk_words: int) -> list[tuple[str, bool]]:
@@ -70,6 +70,11 @@ def slots(phrases: pa.Array, bits: int) -> np.ndarray:
     return np.fromiter((crc32(p) >> (32 - bits) for p in phrases.cast(pa.binary()).to_pylist()), np.int64, len(phrases))
 
 
+def passes(sieve: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the sieve has these slots."""
+    return (sieve[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def sieve_of(frequent: DataFrame, bits: int) -> np.ndarray:
     """The bitmap of the phrases in ``frequent``."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,28 +86,27 @@ def sieve_of(frequent: DataFrame, bits: int) -> np.ndarray:
         F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()
     sieve = np.zeros(1 << bits - 6, dtype=np.int64)
     sieve[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return np.unpackbits(sieve.view(np.uint8), bitorder="little").view(bool)
+    return sieve.view(np.uint8)
 
 
 def counts_of(dictionary: DataFrame, size: int, sieve: np.ndarray | None) -> DataFrame:
     """How often each phrase of ``size`` words occurs: ``lang, phrase, n``.
     Phrases that hold a shorter one outside the ``sieve`` are left out."""
-    shipped = dictionary.sparkSession.sparkContext.broadcast(None if sieve is None else np.packbits(sieve))
-    bits = 0 if sieve is None else len(sieve).bit_length() - 1
+    shipped = dictionary.sparkSession.sparkContext.broadcast(sieve)
+    bits = 0 if sieve is None else len(sieve).bit_length() + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = None if shipped.value is None else np.unpackbits(shipped.value).view(bool)
         held, words = [], 0
         for batch in batches:
             held.append(batch)
             words += batch.num_rows * CHUNK_WORDS
             if words >= WORDS_AT_ONCE:
-                yield from summed(held, passes)
+                yield from summed(held)
                 held, words = [], 0
         if held:
-            yield from summed(held, passes)
+            yield from summed(held)
 
-    def summed(held: list[pa.RecordBatch], passes: np.ndarray | None) -> list[pa.RecordBatch]:
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         chunks = pa.Table.from_batches(held).combine_chunks()
         split = pc.split_pattern(chunks["chunk"].combine_chunks(), " ")
         coded = split.flatten().dictionary_encode()
@@ -119,10 +123,10 @@ def counts_of(dictionary: DataFrame, size: int, sieve: np.ndarray | None) -> Dat
         for i in range(size):
             starts &= ids[i:last + i] != end
         at = np.flatnonzero(starts)
-        if passes is not None:
+        if shipped.value is not None:
             # Of each distinct shorter phrase it is asked once whether it passes.
             shorter, back = distinct(ids, np.concatenate([at, at + 1]), size - 1, len(words))
-            good = passes[slots(joined(words, ids, shorter, size - 1), bits)][back]
+            good = passes(shipped.value, slots(joined(words, ids, shorter, size - 1), bits))[back]
             at = at[good[:len(at)] & good[len(at):]]
         first, back = distinct(ids, at, size, len(words), langs := chunks["lang"].combine_chunks().dictionary_encode().indices.to_numpy()[of])
         total = np.bincount(back, chunks["n"].to_numpy()[of[at]], len(first)).astype(np.int64)
