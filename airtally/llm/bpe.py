@@ -34,8 +34,8 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f"[^{SPACES}]+")
 # Stands where a symbol was merged into its neighbour.
 GONE = -1
-# Parts are remembered until they have this many characters together.
-REMEMBERED = 8_000_000
+# Parts of this many characters together are remembered, and as many older ones.
+REMEMBERED = 2_000_000
 
 
 class Codec:
@@ -61,6 +61,8 @@ class Codec:
             raise ValueError("the tokenizer's words hold white space")
         self.known: dict[str, bytes] = {}
         self.known_words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.held = 0
 
     def words_of(self, parts: list[str]) -> list[list[str]]:
@@ -110,17 +112,21 @@ class Codec:
         return b"".join([*out, *self.encode_plain(text[start:])])
 
     def encode_plain(self, text: str) -> list[bytes]:
-        parts, known = PARTS.findall(text), self.known
+        parts = PARTS.findall(text)
         if self.held > REMEMBERED:
-            known.clear()
-            self.known_words.clear()
-            self.held = 0
+            # What is still in use comes back from the older half.
+            self.older, self.older_words, self.known, self.known_words, self.held = self.known, self.known_words, {}, {}, 0
+        known, known_words = self.known, self.known_words
         new = [part for part in dict.fromkeys(parts) if part not in known]
-        for part, words in zip(new, self.words_of(new)):
+        unseen = [part for part in new if part not in self.older]
+        for part, words in zip(unseen, self.words_of(unseen)):
             for word in words:
-                if word not in self.known_words:
-                    self.known_words[word] = self.packed(self.merged(word))
-            known[part] = b"".join([self.known_words[word] for word in words])
+                if word not in known_words:
+                    known_words[word] = self.older_words.get(word) or self.packed(self.merged(word))
+            known[part] = b"".join([known_words[word] for word in words])
+        for part in new:
+            if part not in known:
+                known[part] = self.older[part]
             self.held += len(part)
         return [known[part] for part in parts]
 
@@ -145,22 +151,25 @@ def shipped_rules(docs: DataFrame, tokenizer_file: str):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def with_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text", name: str = "token_ids") -> DataFrame:
+def with_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text", name: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian
-    unsigned 32-bit integers (null and empty texts: none).
+    unsigned 32-bit integers (null and empty texts: none). If ``decoded`` names a
+    column, it gets the text that the ids stand for.
 
     Strings of special tokens in a text become these tokens. Rows and other
-    columns pass unchanged; an existing column ``name`` is replaced.
+    columns pass unchanged; existing columns of these names are replaced.
     """
     rules = shipped_rules(docs, tokenizer_file)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(rules.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+            ids = [codec.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([codec.decode(i) if decoded else None for i in ids], dtype=object)})
 
-    return docs.withColumn(name, encode(F.col(text)))
+    made = docs.withColumn(name, encode(F.col(text)))
+    return made.withColumns({name: F.col(name)["ids"]} | ({decoded: F.col(name)["decoded"]} if decoded else {}))
 
 
 def with_decoded_text(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -181,6 +190,6 @@ def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded_sha256``, by the word tokenizer in the folder that TOKENIZER_DIR names."""
     rules = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_decoded_text(with_token_ids(docs, rules).drop("text"), rules).select(
+    return with_token_ids(docs, rules, decoded="decoded").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -31,12 +31,21 @@ def test_ids_and_decoded_texts_equal_the_library(spark, rules):
     texts = TEXTS + ["".join(rng.choice(letters) for _ in range(rng.randrange(200))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("decoded", F.lit("another column"))
     library = Tokenizer.from_file(rules)
-    got = bpe.with_decoded_text(bpe.with_token_ids(docs, rules), rules).collect()
+    got = bpe.with_decoded_text(bpe.with_token_ids(docs, rules, decoded="at_once"), rules).collect()
     assert len(got) == len(texts)
     for row in got:
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
-        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+        assert row["decoded"] == row["at_once"] == library.decode(ids, skip_special_tokens=False)
+
+
+def test_words_of_older_texts_are_encoded_alike(rules, monkeypatch):
+    texts = [t for t in TEXTS if t] * 3
+    with open(rules, encoding="utf-8") as file:
+        whole, forgetful = bpe.Codec(file.read()), bpe.Codec(open(rules, encoding="utf-8").read())
+    want = [whole.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "REMEMBERED", 20)
+    assert [forgetful.encode(t) for t in texts] == want
 
 
 def test_no_rows(spark, rules):
