@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.common import fold
+from airtally.llm.common import fold, staged
 from airtally.sources.tables import read_table
 
 # Words of one line are swapped for each other.
@@ -80,12 +80,12 @@ def evidence(with_toxic: np.ndarray, with_clean: np.ndarray, toxic: int, clean:
     return out
 
 
-def fit(rows: pd.DataFrame, penalty: float = 1.0, decay: float = 2e-3, steps: int = 400,
+def fit(rows: pd.DataFrame, used: np.ndarray, penalty: float = 1.0, decay: float = 2e-3, steps: int = 400,
         rate: float = 0.3) -> tuple[np.ndarray, float]:
-    """Weights per feature bucket and bias, from rows of ``toxic, own, swapped``.
+    """Weights per feature bucket and bias, from rows of ``toxic, mentions, own, swapped``
+    (features of a text, and with its mentions swapped), by the ``used`` features.
 
-    Uses the features whose presence depends on the label beyond chance (see
-    MIN_EVIDENCE). Minimises the log loss, both labels weighing the same, plus
+    Minimises the log loss, both labels weighing the same, plus
     ``penalty`` times the mean squared change of the logit under swapped
     mentions. Without rows of both labels every text scores near 0.
     """
@@ -101,9 +101,6 @@ def fit(rows: pd.DataFrame, penalty: float = 1.0, decay: float = 2e-3, steps: in
                 np.concatenate([np.asarray(x, dtype=np.int64) for x in lists] or [np.empty(0, np.int64)]))
 
     row, feature = cells("own", np.arange(n))
-    on_toxic = np.bincount(feature[toxic[row] == 1], minlength=BUCKETS)
-    on_clean = np.bincount(feature[toxic[row] == 0], minlength=BUCKETS)
-    used = np.flatnonzero(evidence(on_toxic, on_clean, positives, n - positives) >= MIN_EVIDENCE)
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
 
@@ -112,7 +109,7 @@ def fit(rows: pd.DataFrame, penalty: float = 1.0, decay: float = 2e-3, steps: in
         return cell[0][at >= 0], at[at >= 0]
 
     row, at = kept((row, feature))
-    pairs = np.flatnonzero([len(x) > 0 for x in rows["swapped"]])
+    pairs = np.flatnonzero(rows["mentions"])
     own_row, own_at = kept(cells("own", pairs))
     new_row, new_at = kept(cells("swapped", pairs))
     balance = np.where(toxic == 1, 0.5 / positives, 0.5 / (n - positives))
@@ -132,30 +129,48 @@ def fit(rows: pd.DataFrame, penalty: float = 1.0, decay: float = 2e-3, steps: in
     return weights, bias
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Fit on ``labelled`` (``doc_id, text, toxic``), on at most ``rows`` texts
-    of each label, those whose ids have the lowest hashes. Rows without a label or id are left out."""
-    known = labelled.where("toxic in (0, 1) and doc_id is not null")
-    ids = known.select("doc_id", "toxic", F.xxhash64("doc_id").alias("_pick"))
-    chosen = [ids.where(F.col("toxic") == label).orderBy("_pick", "doc_id").limit(rows) for label in (0, 1)]
-    picked = F.broadcast(chosen[0].union(chosen[1]).select("doc_id", "toxic").distinct())
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
+    """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id,
+    toxic``) marks 0 or 1, on at most ``rows`` of each label, those whose ids have the
+    lowest hashes. If an id has several labels, the highest counts. Rows without a label or id are left out.
+
+    The ids are picked without the texts and then sent to them. The driver gets the counts of
+    the features (at most BUCKETS) and, of the picked texts, only features whose presence depends on
+    the label beyond chance (see MIN_EVIDENCE).
+    """
+    known = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("_pick", F.xxhash64("doc_id")))
+    chosen = [known.where(F.col("toxic") == label).orderBy("_pick", "doc_id").limit(rows) for label in (0, 1)]
+    picked = staged(chosen[0].union(chosen[1]).select("doc_id", "toxic"), "picked-ids")
 
     def prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             made = pd.DataFrame([training_row(t) for t in frame["text"]], columns=["own", "swapped"])
-            yield made.assign(toxic=frame["toxic"].to_numpy())
+            yield made.assign(toxic=frame["toxic"].to_numpy(), mentions=[len(x) > 0 for x in made["swapped"]])
+
+    kinds = "toxic int, mentions boolean, own array<int>, swapped array<int>"
+    prepared = staged(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text").mapInPandas(prepare, kinds), "features")
+    sizes = prepared.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
+    seen = prepared.select("toxic", F.explode("own").alias("feature")).groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("all")).toArrow()
+    on_toxic, on_any = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for counts, name in ((on_toxic, "toxic"), (on_any, "all")):
+        counts[seen.column("feature").to_numpy()] = seen.column(name).to_numpy()
+    if not 0 < sizes["toxic"] < sizes["all"]:
+        return np.zeros(BUCKETS), -10.0
+    telling = evidence(on_toxic, on_any - on_toxic, sizes["toxic"], sizes["all"] - sizes["toxic"]) >= MIN_EVIDENCE
+
+    def narrow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(**{c: [[f for f in x if telling[f]] for x in frame[c]] for c in ("own", "swapped")})
 
-    found = known.join(picked, ["doc_id", "toxic"], "left_semi").select("toxic", "text").mapInPandas(
-        prepare, "own array<int>, swapped array<int>, toxic int")
-    return fit(found.toPandas())
+    return fit(prepared.mapInPandas(narrow, kinds).toPandas(), np.flatnonzero(telling))
 
 
-def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
-                  name: str = "toxicity") -> DataFrame:
-    """``docs`` with the model's probability that each whole text is toxic
-    (null texts count as empty). Other columns pass unchanged."""
+def toxicity_of(spark: SparkSession, model: tuple[np.ndarray, float], text: Column) -> Column:
+    """The model's probability that each whole text is toxic (null texts count as empty)."""
     used = np.flatnonzero(model[0])
-    shipped = docs.sparkSession.sparkContext.broadcast((dict(zip(used.tolist(), model[0][used].tolist())), model[1]))
+    shipped = spark.sparkContext.broadcast((dict(zip(used.tolist(), model[0][used].tolist())), model[1]))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -173,21 +188,20 @@ def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str =
                 logits.append(bias + sum(weights[f] for f in found))
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits, dtype=float), -30, 30))))
 
-    return docs.withColumn(name, score(F.col(text)))
+    return score(text)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with their label, without those of the part held out for evaluation."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(fold(F.col("doc_id"), 3) != 1)
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.join(labels, "doc_id")
+def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
+                  name: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity of each text. Other columns pass unchanged; an existing column ``name`` is replaced."""
+    return docs.withColumn(name, toxicity_of(docs.sparkSession, model, F.col(text)))
 
 
 def toxicity_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``.
     Held-out documents were not learned from."""
-    model = train(labelled_documents(spark, data_dir))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = train(docs.where(~held_out), read_table(spark, data_dir, "labels"))
     return with_toxicity(docs, model, name="score").select(
-        "doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
