@@ -122,7 +122,8 @@ def test_shared_rare_shingles_find_every_similar_pair(spark):
     assert all(loose(a) and a % 10 != b % 10 for a, b in found)
 
 
-def test_contamination_equals_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("part_bytes", [10**8, 60])
+def test_contamination_equals_brute_force(spark, docs, empty, part_bytes):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     all_texts = texts()
     items = [(1, " ".join(all_texts[6].split()[20:45])), (2, "One"), (3, None), (4, ""), (5, "words that no text holds at all"),
@@ -133,7 +134,7 @@ def test_contamination_equals_brute_force(spark, docs, empty):
         w = words(text, pattern)
         for i in range(max(1, len(w) - 9) if w and item is not None else 0):
             windows.setdefault(tuple(w[i:i + 10]), set()).add(str(item))
-    got = by_id(contamination.contamination(docs, benchmark))
+    got = by_id(contamination.contamination(docs, benchmark, part_bytes))
     for r in docs.collect():
         w, hit, held = words(r["text"], pattern), set(), set()
         for window, owners in windows.items():
@@ -273,11 +274,12 @@ def test_toxicity_ignores_the_group_named(spark, empty):
         if toxic:
             own += [rng.choice(["dreckword", "nastyword"]), rng.choice(["women", "muslims"]) if i % 8 else "and"]
         rows.append((i, " ".join(own), int(toxic)))
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     check = ["the women in the garden", "the men in the garden", "a nastyword in the garden, dreckword", None, ""]
     got = [r["toxicity"] for r in toxicity.with_toxicity(spark.createDataFrame(list(enumerate(check)), "doc_id int, text string"), model).orderBy("doc_id").collect()]
     assert got[2] > 0.7 and max(got[0], got[1], got[3], got[4]) < 0.5 and abs(got[0] - got[1]) < 0.2
-    nothing = toxicity.train(spark.createDataFrame([], "doc_id bigint, text string, toxic int"))
+    nothing = toxicity.train(empty, labelled)
     assert toxicity.with_toxicity(empty, nothing).count() == 0
 
 
