@@ -88,7 +88,7 @@ def rebook_cancelled_flights(flights: DataFrame, change: int = CHANGE, within: i
 
     def moment(minutes: str) -> Column:
         kept = F.when(F.col(minutes) <= F.col("departs") + within, F.col(minutes))
-        return F.timestamp_seconds(kept * 60).cast("timestamp_ntz").alias(f"{minutes}_arrival")
+        return (F.to_timestamp_ntz(F.lit("1970-01-01")) + F.make_dt_interval(mins=kept.cast("int"))).alias(f"{minutes}_arrival")
 
     trip = ["origin", "dest", "departs"]
     return (cancelled.join(direct.select("origin", "dest", F.col("ready").alias("departs"), F.col("arrival").alias("direct")), trip, "left")

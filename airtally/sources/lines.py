@@ -102,11 +102,13 @@ def parse_lines(lines: DataFrame, profile: str = P.STRICT,
 
 
 def read_flights(spark: SparkSession, path: str, profile: str = P.STRICT,
-                 header: bool = True) -> DataFrame:
-    """Typed on-time records (29 columns and ``n_fields``) from CSV files.
+                 header: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """Typed on-time records (29 columns and ``n_fields``) from CSV files, in one plain scan.
 
-    The schema is positional and explicit; nothing is inferred. With
-    ``header=True`` header lines are dropped; with ``header=False`` they are
-    read as data (and fail every strict integer test).
+    The schema is positional and explicit; nothing is inferred. Only a line feed
+    ends a line. With ``header=True`` header lines are dropped; with ``header=False`` they are
+    read as data (and fail every strict integer test). ``keep`` names partition
+    columns of the folder to carry along, such as ``src_file``.
     """
-    return parse_lines(read_text_lines(spark, path), profile, skip_header=header)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return parse_lines(lines, profile, keep=keep, skip_header=header)
