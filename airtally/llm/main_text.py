@@ -36,7 +36,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 # Names such as has-sidebar tell what else is on the page, not what the element is.
 ELSEWHERE = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
-# Pages with an article or main element that are learned from.
+LISTS = {"ul", "ol", "li"}
+# Pages with an article or main element that are learned from, about.
 SAMPLE = 200
 
 
@@ -187,7 +188,9 @@ class ContentModel:
             most = max(table)
             outside, left, inside = (exp(max(x - most, -14.0)) for x in table)
             # Nothing inside an element that is not part of the article belongs to it.
-            self.kept[tag, names] = ((outside, 1e-6 * inside), (left, inside))
+            rows = ((outside, 1e-6 * inside), (left, inside))
+            # Menus and articles both have lists: a list without names follows what encloses it and says nothing about it.
+            self.kept[tag, names] = tuple((a / (a + b), b / (a + b)) for a, b in rows) if tag in LISTS and not names else rows
         return self.kept[tag, names]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
@@ -196,9 +199,13 @@ class ContentModel:
         tables = [((0.0, 1.0),) * 2, *(self.potential(node.tag, node.names) for node in nodes[1:])]
         # Siblings share one vote on links, so that a long list does not outweigh all else.
         siblings = Counter(node.parent for node in nodes if node.words)
+        # An article may consist of links, such as a list of references.
+        marked = [False] * n
+        for i, node in enumerate(nodes):
+            marked[i] = node.tag == "article" or node.parent >= 0 and marked[node.parent]
         below = []
-        for node in nodes:
-            vote = self.links[2 * node.linked > node.words] if node.words else (1.0, 1.0)
+        for i, node in enumerate(nodes):
+            vote = self.links[2 * node.linked > node.words] if node.words and not marked[i] else (1.0, 1.0)
             below.append([v ** (1 / max(1, siblings[node.parent])) for v in vote])
         # So do siblings that look alike on what encloses them.
         alike = Counter((node.parent, node.tag, node.names) for node in nodes)
@@ -231,11 +238,12 @@ class ContentModel:
 def with_main_text(pages: DataFrame, labelled: list[str] = PAGES, markup: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page; empty for null pages
     and pages without an article. Other columns pass unchanged. ``labelled``
-    holds training pages (see ``labelled_pages``); up to SAMPLE of the given pages that have
+    holds training pages (see ``labelled_pages``); about SAMPLE of the given pages that have
     an article or main element, picked by hash, are learned from as well."""
-    own = [r[0] for r in pages.select(markup).where(F.col(markup).rlike(r"(?i)<(article|main)[\s>]"))
-           .orderBy(F.xxhash64(markup), markup).limit(SAMPLE).collect()]
-    model = ContentModel(labelled, own)
+    marked = pages.select(markup).where(F.col(markup).rlike(r"(?i)<(article|main)[\s>]"))
+    part = SAMPLE / max(SAMPLE, marked.count())
+    own = marked.where(F.pmod(F.xxhash64(markup), F.lit(1 << 30)) < int(part * (1 << 30))).collect()
+    model = ContentModel(labelled, sorted(r[0] for r in own))
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -55,14 +55,28 @@ def test_token_counts_equal_the_tokenizer(docs, empty):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     model = os.path.join(folder, "piece_bpe_32k.model")
-    pieces, _ = token_counts.load_vocabulary(model)
+    scored = token_counts.piece_scores(docs, model)
+    pieces, _ = scored
     low = min(s for _, s in pieces)
     vocabulary = [("<unk>", 0.0), *pieces, *((f"<0x{i:02X}>", low) for i in range(256))]
     whole = tokenizers.Tokenizer(tokenizers.models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
-    for row in token_counts.with_token_counts(docs, model).collect():
+    for row in token_counts.with_token_counts(docs, scored).collect():
         want = len(whole.encode("▁" + row["text"].replace(" ", "▁")).ids) if row["text"] else 0
         assert row["n_tokens"] == want
-    assert token_counts.with_token_counts(empty, model).count() == 0
+    assert token_counts.with_token_counts(empty, token_counts.piece_scores(empty, model)).count() == 0
+
+
+def test_token_totals_are_near_those_of_the_file(spark, sf0001, odd):
+    """Scores learned on one folder's texts, totals compared on another's."""
+    sentencepiece = pytest.importorskip("sentencepiece")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    model = os.path.join(folder, "piece_bpe_32k.model")
+    read = lambda path: spark.read.parquet(f"{path}/documents.parquet")
+    counted = token_counts.with_token_counts(read(sf0001), token_counts.piece_scores(read(odd), model)).select("text", "n_tokens").collect()
+    own = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert sum(r["n_tokens"] for r in counted) == pytest.approx(sum(len(own.encode(r["text"] or "")) for r in counted), rel=0.02)
 
 
 def test_fingerprints_follow_the_text(docs, empty):
@@ -301,3 +315,24 @@ def test_main_text_inside_wrappers(name, depth):
         page = (f"<html><body><nav><ul><li><a>Home</a></li></ul></nav>{f'<div class={name}>' * depth}{start}<h1>Head</h1><p>Some words of the article.</p>"
                 f"{end}{'</div>' * depth}<footer><p>Imprint</p></footer></body></html>")
         assert model.main_text(page) == "Head\n\nSome words of the article."
+
+
+@pytest.fixture(scope="module")
+def own_pages(spark, sf001):
+    return spark.read.parquet(f"{sf001}/pages.parquet").select("html")
+
+
+@pytest.mark.parametrize(("inner", "text"), [
+    ("<ul><li>One thing to bring</li><li>Another thing</li></ul>", "One thing to bring\n\nAnother thing"),
+    ("<ol><li>See <a>this long page about it</a></li><li>Plain words</li></ol>", "See this long page about it\n\nPlain words"),
+    ("<ul><li><a>First source</a></li><li><a>Second source</a></li><li><a>Third source</a></li></ul>", "First source\n\nSecond source\n\nThird source"),
+])
+def test_lists_in_articles_stay(spark, own_pages, inner, text):
+    """Made-up articles with lists, read with a model that learned from pages whose lists are all menus."""
+    page = (f"<html><body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><article><h1>Head</h1><p>Some words of the article.</p>{inner}"
+            "<p>Last words.</p></article><footer><ul><li>Imprint</li></ul></footer></body></html>")
+    made = spark.createDataFrame([(page, "list"), (None, "null")], "html string, text string")
+    found = main_text.with_main_text(own_pages.withColumn("text", F.lit("page")).unionByName(made), name="found")
+    got = {r["text"]: r["found"] for r in found.where("text <> 'page'").collect()}
+    assert got == {"list": f"Head\n\nSome words of the article.\n\n{text}\n\nLast words.", "null": ""}
+    assert main_text.with_main_text(made.limit(0)).count() == 0
