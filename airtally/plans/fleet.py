@@ -142,6 +142,37 @@ def connecting_itineraries(flights: DataFrame, min_connect: int = MIN_CONNECT,
     return connections.join(markets, ["airport", "carrier"])
 
 
+def _outcomes(legs: DataFrame, min_connect: int, max_connect: int, returning: bool) -> DataFrame:
+    """Connections per (airport, carrier) and those missed, from legs counted by their scheduled
+    and real minute; with ``returning``, only those that lead back to where they came from."""
+    day = ["carrier", "flight_date", "airport", *(["other"] if returning else [])]
+    arr = (legs.where("arr_delay is not null").withColumns({"airport": F.col("dest"), "other": F.col("origin"), "arrived": F.col("arr_min") + F.col("arr_delay")})
+           .groupBy(*day, "arr_min", "arrived").agg(F.count("*").alias("n_arr")).withColumn("bucket", F.floor(F.col("arr_min") / _BUCKET)))
+    dep = (legs.where("dep_delay is not null").withColumns({"airport": F.col("origin"), "other": F.col("dest"), "left": F.col("dep_min") + F.col("dep_delay")})
+           .groupBy(*day, "dep_min", "left").agg(F.count("*").alias("n_dep")))
+    lo, hi = (F.floor((F.col("dep_min") - m) / _BUCKET) for m in (max_connect, min_connect))
+    n = F.col("n_arr") * F.col("n_dep")
+    return (arr.join(dep.withColumn("bucket", F.explode(F.sequence(lo, hi))), [*day, "bucket"])
+            .where((F.col("dep_min") - F.col("arr_min")).between(min_connect, max_connect))
+            .groupBy("airport", "carrier").agg(F.sum(n).alias("connections"), F.sum(F.when(F.col("left") < F.col("arrived"), n).otherwise(0)).alias("missed")))
+
+
+def missed_connections(flights: DataFrame, min_connect: int = MIN_CONNECT, max_connect: int = MAX_CONNECT) -> DataFrame:
+    """Of the connections that ``connecting_itineraries`` finds in the schedule, per (airport, carrier)
+    those that passengers missed: the second flight really left before the first really arrived.
+
+    Connections without both delays are left out. Of equally recent versions of a flight, the
+    greatest in the order of the columns selected here counts.
+    """
+    legs = (current_operated_legs(flights.select(*NATURAL_KEY, "loaded_at", "src_file", "cancelled", "dest", "sched_arr_time", "arr_delay", "dep_delay"))
+            .where("sched_arr_time >= sched_dep_time")
+            .withColumns({"arr_min": clock_minutes("sched_arr_time"), "dep_min": clock_minutes("sched_dep_time")}))
+    back = _outcomes(legs, min_connect, max_connect, True).withColumns({"connections": -F.col("connections"), "missed": -F.col("missed")})
+    return (_outcomes(legs, min_connect, max_connect, False).union(back).groupBy("airport", "carrier")
+            .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")).where("connections > 0")
+            .withColumn("missed_share", F.col("missed") / F.col("connections")))
+
+
 def fleet_utilization_by_month_job(spark, data_dir):
     return fleet_utilization_by_month(read_table(spark, data_dir, "flights"),
                                       read_table(spark, data_dir, "planes"))
@@ -161,6 +192,10 @@ def connecting_itineraries_job(spark, data_dir):
     return connecting_itineraries(read_table(spark, data_dir, "flights"))
 
 
+def missed_connections_job(spark, data_dir):
+    return missed_connections(read_table(spark, data_dir, "flights"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 FLEET_UTILIZATION_BY_MONTH_SQL = """
@@ -222,3 +257,20 @@ FROM legs a JOIN legs b
   ON a.carrier = b.carrier AND a.flight_date = b.flight_date AND a.dest = b.origin
  AND b.dep_m - a.arr_m BETWEEN 40 AND 180 AND a.origin <> b.dest
 GROUP BY 1, 2"""
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH current AS (
+  SELECT * FROM flights WHERE {' AND '.join(c + ' IS NOT NULL' for c in NATURAL_KEY)}
+  QUALIFY row_number() OVER (PARTITION BY {', '.join(NATURAL_KEY)} ORDER BY loaded_at DESC, src_file DESC, cancelled DESC NULLS LAST, dest DESC NULLS LAST,
+    sched_arr_time DESC NULLS LAST, arr_delay DESC NULLS LAST, dep_delay DESC NULLS LAST) = 1
+), legs AS (
+  SELECT *, try_strptime(printf('%d-%d-%d', year, month, day), '%Y-%m-%d')::DATE AS flight_date,
+         (sched_dep_time // 100) * 60 + sched_dep_time % 100 AS dep_m, (sched_arr_time // 100) * 60 + sched_arr_time % 100 AS arr_m
+  FROM current WHERE coalesce(TRY_CAST(cancelled AS DOUBLE), 0) <> 1 AND trim(origin) <> '' AND trim(dest) <> '' AND sched_arr_time >= sched_dep_time
+)
+SELECT a.dest AS airport, a.carrier, count(*) AS connections, count(*) FILTER (WHERE b.dep_m + b.dep_delay < a.arr_m + a.arr_delay) AS missed,
+       count(*) FILTER (WHERE b.dep_m + b.dep_delay < a.arr_m + a.arr_delay) / count(*) AS missed_share
+FROM legs a JOIN legs b ON a.carrier = b.carrier AND a.flight_date = b.flight_date AND a.dest = b.origin
+ AND b.dep_m - a.arr_m BETWEEN 40 AND 180 AND a.origin <> b.dest
+WHERE a.arr_delay IS NOT NULL AND b.dep_delay IS NOT NULL
+GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.calendar import flight_date
 from airtally.functions.parsing import cancelled_flag, non_empty
-from airtally.operators.versions import key_complete
+from airtally.operators.versions import key_complete, latest_per_key
 from airtally.schema import NATURAL_KEY
 from airtally.sources.tables import read_table
 
@@ -109,6 +109,24 @@ def airport_departures_forecast(flights: DataFrame, year: int = 2008) -> DataFra
                     (F.col("usual") / 2 * F.col("share")).alias("predicted")))
 
 
+def carrier_delay_adjusted(flights: DataFrame, late: int = LATE) -> DataFrame:
+    """Each carrier's late arrivals beside those to expect where and when it flies: every flight counts
+    the late share of all carriers' flights from its origin in its month and scheduled hour.
+
+    ``late_index`` above 1 is worse than others in the same places and hours. Of equally recent
+    versions of a flight, the latest arrival counts.
+    """
+    flown = latest_per_key(flights.select(*NATURAL_KEY, "loaded_at", "src_file", "arr_delay")).where("arr_delay is not null")
+    alike = ["origin", "month", "hour"]
+    per = (flown.withColumn("hour", F.expr("sched_dep_time div 100")).groupBy("carrier", *alike)
+           .agg(F.count("*").alias("flown"), F.sum((F.col("arr_delay") >= late).cast("int")).alias("late")))
+    everyone = Window.partitionBy(*alike)
+    expected = F.col("flown") * F.sum("late").over(everyone) / F.sum("flown").over(everyone)
+    return (per.withColumn("expected", expected).groupBy("carrier")
+            .agg(F.sum("flown").alias("flown"), F.sum("late").alias("late"), F.sum("expected").alias("expected_late"))
+            .withColumn("late_index", F.when(F.col("expected_late") > 0, F.col("late") / F.col("expected_late"))))
+
+
 def delay_history_before_flight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_history_before_flight(read_table(spark, data_dir, "flights"))
 
@@ -125,6 +143,10 @@ def airport_departures_forecast_job(spark: SparkSession, data_dir: str) -> DataF
     return airport_departures_forecast(read_table(spark, data_dir, "flights"))
 
 
+def carrier_delay_adjusted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_delay_adjusted(read_table(spark, data_dir, "flights"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 _DATE_SQL = "try_strptime(printf('%d-%d-%d', year, month, day), '%Y-%m-%d')::DATE"
@@ -167,3 +189,14 @@ latest AS (
 )
 SELECT year, month, as_of, count(*) AS flights, count(*) FILTER (WHERE gone) AS cancelled, count(*) FILTER (WHERE late) AS late
 FROM flown GROUP BY year, month, as_of"""
+
+CARRIER_DELAY_ADJUSTED_SQL = f"""
+WITH flown AS (
+  SELECT * FROM (SELECT * FROM flights WHERE {_COMPLETE_SQL}
+    QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY loaded_at DESC, src_file DESC, arr_delay DESC NULLS LAST) = 1)
+  WHERE arr_delay IS NOT NULL
+), expected AS (
+  SELECT carrier, arr_delay >= 15 AS late, avg((arr_delay >= 15)::INT) OVER (PARTITION BY origin, month, sched_dep_time // 100) AS p FROM flown
+)
+SELECT carrier, count(*) AS flown, count(*) FILTER (WHERE late) AS late, sum(p) AS expected_late, count(*) FILTER (WHERE late) / nullif(sum(p), 0) AS late_index
+FROM expected GROUP BY carrier"""

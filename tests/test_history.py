@@ -16,7 +16,7 @@ from tests.test_schedule import flights_of, record
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", ["delay_history_before_flight", "monthly_figures_as_landed"])
+@pytest.mark.parametrize("name", ["delay_history_before_flight", "monthly_figures_as_landed", "carrier_delay_adjusted"])
 def test_queries_equal_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(getattr(history, name)(read_table(spark, data_dir, "flights")), duck(data_dir), getattr(history, f"{name.upper()}_SQL"))
@@ -46,6 +46,14 @@ def test_figures_worked_by_hand(spark):
     assert got == [(dt.date(2008, 1, 1), 1, 0, 1), (dt.date(2008, 2, 1), 1, 1, 0), (dt.date(2008, 3, 1), 2, 1, 0), (dt.date(2008, 4, 1), 2, 0, 1)]
 
 
+def test_adjusted_delays_worked_by_hand(spark):
+    # Made-up flights: at 9 h two of AA's three and BB's one are late; BB alone flies at 10 h, on time.
+    rows = [record(flight_num=n, carrier=c, origin="AAA", sched_dep_time=at, arr_delay=delay)
+            for n, (c, at, delay) in enumerate([("AA", 900, 15), ("AA", 910, 40), ("AA", 959, 14), ("BB", 930, 20), ("BB", 1000, 0), ("CC", 1100, 0), ("AA", 900, None)])]
+    got = {r[0]: tuple(r)[1:] for r in history.carrier_delay_adjusted(flights_of(spark, rows)).collect()}
+    assert got == {"AA": (3, 2, 2.25, pytest.approx(2 / 2.25)), "BB": (2, 1, 0.75, pytest.approx(1 / 0.75)), "CC": (1, 0, 0.0, None)}
+
+
 def test_planted_shifts_are_found(spark):
     """Made-up airports: one gets later for good, one is steady, one has a late season every year."""
     rng = random.Random(7)
