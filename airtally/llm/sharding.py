@@ -10,6 +10,8 @@ row counts differ by one at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from airtally.llm.common import ranked, staged
 from airtally.sources.tables import read_table
 
 SHARDS = 24
-ROUNDS = 8
 
 
 def unit(*columns: str | Column) -> Column:
@@ -25,14 +26,23 @@ def unit(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def propagate(linked: DataFrame, room: int, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """``linked`` (``group, n_group, _pick``) with ``shard``, about ``room`` documents per shard at most."""
+def propagate(linked: DataFrame, room: int, shards: int = SHARDS) -> DataFrame:
+    """``linked`` (``group, n_group, _pick``) with ``shard``, about ``room`` documents per shard at most.
+
+    Ends once two rounds in a row bring no parts of groups together."""
     state = staged(linked.withColumn("shard", F.pmod("_pick", F.lit(shards)).cast("int")), "labels")
     every = linked.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     # Small groups move whole.
     small = F.col("n_group") * 100 <= room
-    for turn in range(rounds):
-        votes = state.groupBy("group", "shard").agg(F.count("*").alias("votes"))
+    fewest, idle = None, 0
+    for turn in count():
+        # Written before it meets the documents, so that Spark can split the join where one group holds many of them.
+        votes = staged(state.groupBy("group", "shard").agg(F.count("*").alias("votes")), "votes")
+        parts = votes.count()
+        idle = 0 if fewest is None or parts < fewest else idle + 1
+        if idle == 2:
+            break
+        fewest = parts if fewest is None else min(parts, fewest)
         load = votes.groupBy("shard").agg(F.sum("votes").alias("held"))
         free = every.join(load, "shard", "left").select("shard", (F.lit(room) - F.coalesce("held", F.lit(0))).alias("free"))
         votes = votes.join(F.broadcast(free), "shard")
@@ -74,7 +84,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                   .withColumn("_pick", F.xxhash64("doc_id", "group")), "rows")
     total = rows.count()
     held = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = rows.groupBy("group", "size", "text_crc32").agg(F.count("*").alias("n_group")).where("n_group > 1")
+    groups = staged(rows.groupBy("group", "size", "text_crc32").agg(F.count("*").alias("n_group")).where("n_group > 1"), "groups")
     linked = propagate(rows.join(groups, ["group", "size", "text_crc32"]), held[-1], shards)
     settled = ranked(linked.drop("n_group"), ["shard"], ["doc_id"], "_place")
     room = F.get(F.array(*map(F.lit, held)), F.col("shard"))
