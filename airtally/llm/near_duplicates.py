@@ -299,8 +299,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if found or more.limit(1).count():
         parts = components(links.union(more))
 
-    placed = classes.join(parts, "id", "left").select(
-        "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    # Written before it meets the documents, so that Spark can split the join where one class holds many of them.
+    placed = staged(classes.join(parts, "id", "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")), "classes")
     out = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(placed, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
