@@ -60,7 +60,9 @@ def model_frame(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> D
     (broadcast when small). Missing numbers become -1 so that trees can split
     them apart; missing codes become the empty code.
     """
-    cur = latest_per_key(flights, NATURAL_KEY)
+    cur = latest_per_key(flights.select(
+        *NATURAL_KEY, "loaded_at", "src_file", "dow", "sched_arr_time", "tail_num", "elapsed_min",
+        "sched_elapsed_min", "arr_delay", "dest", "distance", "cancelled"))
     reg = sized_broadcast(planes.select(
         "tail_num", F.when(F.col("year") > 0, F.col("year")).alias("build_year")))
     ap = sized_broadcast(airports.select("iata", "lat", "lon"))

@@ -14,6 +14,7 @@ from airtally.plans.traffic import (MONTHLY_ARRIVALS_SQL, ROUTE_COUNTS_SQL,
                                     arrivals_line, monthly_arrivals, route_counts,
                                     route_line)
 from airtally.session import fresh_dir
+from airtally.sinks.delivery import deliver_table
 from airtally.sinks.text import read_lines, tuple_text, write_lines, write_sorted_shards
 from airtally.sources.lines import numbered_text_lines
 from airtally.sources.tables import read_table
@@ -51,7 +52,8 @@ def write_sorted_route_shards(spark: SparkSession, lines: DataFrame, path: str,
     The file list has at most n entries, so numbering files is a window over
     that small table; a line's number is its place in its file.
     """
-    routes = route_counts(lines)
+    # Dealing origins to files and writing the rows both read the counts.
+    routes = deliver_table(spark, route_counts(lines), "route-counts")
     line = F.concat(tuple_text("origin", "dest"), F.lit("\t"), F.col("flights").cast("string"))
     write_sorted_shards(routes, path, ["origin", "dest"], n, line, shard_by=["origin"])
     written = numbered_text_lines(spark, path)

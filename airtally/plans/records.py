@@ -88,8 +88,10 @@ def quarantine_flight_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean typed records, quarantined lines) from one reasoned pass."""
-    reasoned = _with_reason(lines)
+    """(clean typed records, quarantined lines). The checked lines are written
+    once, so that using both does not check every line twice."""
+    reasoned = deliver_table(lines.sparkSession, _with_reason(lines).select(
+        "src_file", "byte_offset", "value", "reason"), "checked-lines")
     bad = reasoned.where(F.col("reason").isNotNull()).select(
         "src_file", "byte_offset", "reason", "value")
     good = parse_flight_lines(reasoned.where(F.col("reason").isNull())

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.sinks.delivery import deliver_small
+from airtally.session import fresh_dir
+from airtally.sinks.delivery import deliver_table
 from airtally.sinks.text import key_value_line, write_lines
 from airtally.sources.tables import read_table
 
@@ -38,9 +39,11 @@ def write_word_count(counts: DataFrame, path: str) -> None:
 
 
 def word_count_job(spark, data_dir):
-    """Word counts, also written as ``word<TAB>occurrences`` lines."""
-    return deliver_small(spark, word_count(read_table(spark, data_dir, "documents")),
-                         write_word_count, "word-count")
+    """Word counts, also written as ``word<TAB>occurrences`` lines. The
+    vocabulary grows with the texts, so it is kept as a table."""
+    counts = deliver_table(spark, word_count(read_table(spark, data_dir, "documents")), "word-count")
+    write_word_count(counts, fresh_dir(spark, "word-count-lines"))
+    return counts
 
 
 WORD_COUNT_SQL = r"""
