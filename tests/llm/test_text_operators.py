@@ -176,6 +176,51 @@ def test_language_model(docs, empty):
     assert backoff_lm.score(docs, empty).where("n_known = 0 and score = 0").count() == len(tokens)
 
 
+def plain_katz(learn, texts):
+    """Log10 probabilities by the textbook definition, with plain dictionaries."""
+    tokens = lambda text: [*words(text), None]
+    single, pair = Counter(), Counter()
+    for text in learn:
+        t = tokens(text)
+        single.update(t)
+        pair.update(zip([None, *t], t, strict=False))
+
+    def factors(counts):
+        n = Counter(counts.values())
+        common = 6 * n[6] / n[1] if n[1] else 1
+        out = {}
+        for r in range(1, 6):
+            factor = ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) if n[r] and common < 1 else 0
+            out[r] = factor if 0 < factor < 1 else 1 - 0.5 / r
+        return out
+
+    of_word, of_pair, total = factors(single), factors(pair), sum(single.values())
+    chance = {w: n * of_word.get(n, 1) / (total + 1) for w, n in single.items()}
+    unseen, followers = 1 - sum(chance.values()), {}
+    for (h, w), n in pair.items():
+        followers.setdefault(h, {})[w] = n * of_pair.get(n, 1) / (single[h] + 1)
+    backoff = {h: (1 - sum(f.values())) / (1 - sum(chance[w] for w in f)) for h, f in followers.items()}
+    return [sum(math.log10(followers[h][w] if w in followers.get(h, ()) else backoff.get(h, 1) * chance.get(w, unseen))
+                for h, w in zip([None, *tokens(text)], tokens(text), strict=False)) for text in texts]
+
+
+@pytest.mark.parametrize(("table", "tokens_at_once"), [(4_000_000, 2_000_000), (30, 2_000_000), (200, 100), (1, 50)])
+def test_language_model_equals_a_plain_one(spark, monkeypatch, table, tokens_at_once):
+    """However many words are sent to tasks, and over however many slots the pairs are dealt."""
+    monkeypatch.setattr(backoff_lm, "TABLE", table)
+    monkeypatch.setattr(backoff_lm, "TOKENS_AT_ONCE", tokens_at_once)
+    rng = random.Random(8)
+    made = [" ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(80))) for _ in range(60)]
+    made += [None, "", "never seen before", "w1 " * 300, made[0], made[0]]
+    learns = [i % 3 != 0 for i in range(len(made))]
+    marked = spark.createDataFrame([(i, t, m, 0) for i, (t, m) in enumerate(zip(made, learns, strict=True))],
+                                   "doc_id bigint, text string, learns boolean, word int").repartition(3)
+    got = by_id(backoff_lm.score_marked(marked))
+    expected = plain_katz([t for t, m in zip(made, learns, strict=True) if m], made)
+    assert [got[i]["score"] for i in range(len(made))] == pytest.approx(expected, rel=1e-9)
+    assert [got[i]["learns"] for i in range(len(made))] == learns
+
+
 def test_language_model_sums_to_one(spark):
     """All texts together, unseen words as one class, have probability 1."""
     learn = spark.createDataFrame([(0, "a b a b a c"), (1, "a b c"), (2, "b")], "doc_id bigint, text string")
