@@ -42,7 +42,7 @@ DISCOUNTED = 5
 # Ends each text, and so also stands before the first word of the next.
 END = np.uint64(2)
 # Tokens of a run of texts, and on average of a slot. A longer text is a run of its own.
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 1_000_000
 # Multiplying by these spreads word numbers over the slots.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 # How many pairs after a word were seen once, twice, ...
