@@ -4,11 +4,11 @@ Models use only what is known before departure: the schedule (month, day,
 weekday, scheduled times and block time, distance), the carrier, flight
 number, aircraft and airports, plus the aircraft register and airport
 coordinates. Categorical codes enter through target encodings (smoothed
-training averages of the label per code), fitted inside the saved
+training averages of the label per code), saved as a table beside the
 ``pyspark.ml`` pipeline so that scoring uses exactly the training encodings.
 Training is on flights of 2006-2007 and scoring on 2008.
 
-Each job fits the pipeline, saves it to a new folder in the shared
+Each job fits the model, saves it to a new folder in the shared
 checkpoint folder, loads it back and scores the test rows with the loaded
 model.
 """
@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (SQLTransformer, StandardScaler, StringIndexer,
-                                TargetEncoder, VectorAssembler)
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -96,31 +95,44 @@ def _written_frame(spark: SparkSession, *tables: DataFrame) -> DataFrame:
     return deliver_table(spark, model_frame(*tables), "model-frame")
 
 
-def _pipeline(label: str, target_type: str, estimator, codes: list[str],
-              numeric: list[str], smoothing: float = 20.0) -> Pipeline:
-    """Index the codes, target-encode them (smoothed), assemble them with the
-    numeric inputs and fit ``estimator``."""
-    cats = [f"c_{c}" for c in codes]
-    idx = [f"i_{c}" for c in codes]
-    enc = [f"e_{c}" for c in codes]
-    # Encoded values are plain numbers: re-project them without the nominal
-    # metadata the index columns carry, so trees split them as continuous.
-    plain = ", ".join(f"CAST(e_{c} AS DOUBLE) AS t_{c}" for c in codes)
-    return Pipeline(stages=[
-        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep"),
-        TargetEncoder(inputCols=idx, outputCols=enc, labelCol=label, targetType=target_type,
-                      handleInvalid="keep", smoothing=smoothing),
-        SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"t_{c}" for c in codes] + [f"n_{c}" for c in numeric],
-                        outputCol="features", handleInvalid="keep"),
-        estimator,
-    ])
-
-
-def _fit_save_load(spark: SparkSession, pipeline: Pipeline, train: DataFrame,
-                   model_dir: str) -> PipelineModel:
-    pipeline.fit(train).write().save(model_dir)
-    return PipelineModel.load(model_dir)
+def code_averages(train: DataFrame, label: str, codes: list[str], smoothing: float = 20.0) -> DataFrame:
+    """The average label of each value of each code, ``code, value, average``.
+
+    A value seen n times counts n parts, the overall average ``smoothing``
+    parts. The overall average itself has a null code and value.
+    """
+    overall = train.agg(F.avg(label).alias("overall"))
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("code"), F.col(f"c_{c}").alias("value")) for c in codes]))
+    seen = train.select(label, pairs).groupBy("code", "value").agg(F.count(label).alias("n"), F.avg(label).alias("own"))
+    weight = F.col("n") / (F.col("n") + smoothing)
+    return (seen.crossJoin(F.broadcast(overall))
+            .select("code", "value", (weight * F.col("own") + (1 - weight) * F.col("overall")).alias("average"))
+            .unionByName(overall.select(F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("value"),
+                                        F.col("overall").alias("average"))))
+
+
+def with_code_averages(frame: DataFrame, averages: DataFrame, codes: list[str]) -> DataFrame:
+    """``frame`` with the average ``t_<code>`` of each code; the overall one for unseen values.
+
+    Values are looked up by joins, so a code may have any number of them.
+    """
+    overall = averages.where("code is null").first()["average"]
+    for c in codes:
+        own = averages.where(F.col("code") == c).select(F.col("value").alias(f"c_{c}"), F.col("average").alias(f"t_{c}"))
+        frame = frame.join(sized_broadcast(own), f"c_{c}", "left").withColumn(f"t_{c}", F.coalesce(f"t_{c}", F.lit(overall)))
+    return frame
+
+
+def _fit_save_score(spark: SparkSession, estimator, train: DataFrame, test: DataFrame, model_dir: str,
+                    codes: list[str], numeric: list[str], smoothing: float = 20.0) -> DataFrame:
+    """Fit ``estimator`` on the codes' averages and the numeric inputs, save both parts of the
+    model (``averages`` and ``pipeline``), and score ``test`` with what was saved."""
+    code_averages(train, "label", codes, smoothing).write.parquet(f"{model_dir}/averages")
+    averages = spark.read.parquet(f"{model_dir}/averages")
+    inputs = [f"t_{c}" for c in codes] + [f"n_{c}" for c in numeric]
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"), estimator])
+    pipeline.fit(with_code_averages(train, averages, codes).select("label", *inputs)).write().save(f"{model_dir}/pipeline")
+    return PipelineModel.load(f"{model_dir}/pipeline").transform(with_code_averages(test, averages, codes))
 
 
 def delay_prediction(spark: SparkSession, flights: DataFrame, planes: DataFrame,
@@ -132,9 +144,7 @@ def delay_prediction(spark: SparkSession, flights: DataFrame, planes: DataFrame,
     train = frame.where(F.col("year").isin(*TRAIN_YEARS))
     test = frame.where(F.col("year") == TEST_YEAR)
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4)
-    model = _fit_save_load(spark, _pipeline("label", "binary", lr, DELAY_CODES, SCHEDULE),
-                           train, model_dir)
-    scored = model.transform(test)
+    scored = _fit_save_score(spark, lr, train, test, model_dir, DELAY_CODES, SCHEDULE)
     return scored.select(*NATURAL_KEY, F.col("label").cast("int").alias("late"),
                          vector_to_array("probability")[1].alias("late_prob"))
 
@@ -151,9 +161,7 @@ def cancellation_prediction(spark: SparkSession, flights: DataFrame, planes: Dat
     # Cancellations are rare and cluster in small (origin, month) groups;
     # shrinking those encodings toward the overall rate erases that signal,
     # so they are used unsmoothed.
-    model = _fit_save_load(spark, _pipeline("label", "binary", lr, CANCEL_CODES, [], smoothing=0.0),
-                           train, model_dir)
-    scored = model.transform(test)
+    scored = _fit_save_score(spark, lr, train, test, model_dir, CANCEL_CODES, [], smoothing=0.0)
     return scored.select(*NATURAL_KEY, F.col("label").cast("int").alias("cancelled"),
                          vector_to_array("probability")[1].alias("cancel_prob"))
 
@@ -168,10 +176,8 @@ def elapsed_time_regression(spark: SparkSession, flights: DataFrame, planes: Dat
     train = frame.where(F.col("year").isin(*TRAIN_YEARS))
     test = frame.where(F.col("year") == TEST_YEAR)
     lr = LinearRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4)
-    model = _fit_save_load(spark, _pipeline("label", "continuous", lr, ELAPSED_CODES, NUMERIC),
-                           train, model_dir)
-    return model.transform(test).select(*NATURAL_KEY, "elapsed_min",
-                                        F.col("prediction").alias("predicted_min"))
+    scored = _fit_save_score(spark, lr, train, test, model_dir, ELAPSED_CODES, NUMERIC)
+    return scored.select(*NATURAL_KEY, "elapsed_min", F.col("prediction").alias("predicted_min"))
 
 
 def airport_delay_clusters(flights: DataFrame, k: int = 4, seed: int = 3) -> DataFrame:

@@ -73,3 +73,17 @@ def test_clusters_cover_every_airport(spark, tables):
                .select("origin").distinct().collect()}
     assert {r.airport for r in got} == origins
     assert {r.cluster for r in got} <= set(range(4))
+
+
+def test_code_averages_are_looked_up_whatever_their_number(spark):
+    """Made-up labels: value i of 3,000 has the label i, and value 0 occurs twice."""
+    train = spark.range(3000).selectExpr("cast(id as string) AS c_route", "cast(id as double) AS label")
+    train = train.union(train.where("label = 0"))
+    averages = L.code_averages(train, "label", ["route"], smoothing=1.0)
+    asked = spark.createDataFrame([("0",), ("7",), ("new",)], "c_route string")
+    scored = L.with_code_averages(asked, averages, ["route"])
+    overall = sum(range(3000)) / 3001
+    got = {r.c_route: r.t_route for r in scored.collect()}
+    assert got == pytest.approx({"0": overall / 3, "7": (7 + overall) / 2, "new": overall})
+    # No value stands in the plan, which every row would have to be compared with.
+    assert len(scored._jdf.queryExecution().optimizedPlan().toString()) < 10_000
