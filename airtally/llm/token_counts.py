@@ -36,16 +36,15 @@ UNKNOWN_PENALTY = 10.0
 # Parts up to this length are remembered, as many as REMEMBERED per task at a time.
 REMEMBERED_LENGTH = 40
 REMEMBERED = 400_000
-# Texts that scores are counted on, and how often a piece that they lack is taken to occur.
-SAMPLE = 2000
+# How often a piece that no text has is taken to occur.
 UNSEEN = 0.1
 
 
-def piece_scores(docs: DataFrame, model_file: str, text: str = "text", sample: int = SAMPLE) -> tuple[list[tuple[str, float]], bool]:
+def piece_scores(docs: DataFrame, model_file: str, text: str = "text") -> tuple[list[tuple[str, float]], bool]:
     """The pieces of a SentencePiece model file with unigram scores, and whether it has a piece for every byte.
 
     A piece's score is the log of its share among the tokens that the file's own tokenizer
-    makes of about ``sample`` texts, picked by hash; what does not occur counts as UNSEEN times. The scores in the file
+    makes of all texts; what does not occur counts as UNSEEN times. The scores in the file
     are not used, as they are merge ranks where its tokenizer merges pairs. Tasks
     count the pieces; the driver gets one number for each.
     """
@@ -61,9 +60,8 @@ def piece_scores(docs: DataFrame, model_file: str, text: str = "text", sample: i
             found = Counter(i for ids in map(tokenizer.encode, frame["text"]) for i in ids)
             yield pd.DataFrame({"id": list(found), "n": list(found.values())}, dtype="int64")
 
-    part = sample / max(sample, docs.count())
-    picked = docs.select(F.col(text).alias("text")).where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
-    seen = {r["id"]: r["n"] for r in picked.mapInPandas(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    seen = {r["id"]: r["n"] for r in texts.mapInPandas(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()}
 
     model = sentencepiece.SentencePieceProcessor(model_proto=rules)
     ids = range(model.get_piece_size())

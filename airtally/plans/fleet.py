@@ -19,6 +19,7 @@ from airtally.operators.lookup import sized_broadcast
 from airtally.operators.versions import latest_per_key
 from airtally.plans.records import UPSERT_CURRENT_FLIGHTS_SQL
 from airtally.schema import NATURAL_KEY
+from airtally.sinks.delivery import deliver_table
 from airtally.sources.tables import read_table
 
 LATE = 15
@@ -98,6 +99,18 @@ MAX_CONNECT = 180
 _BUCKET = 20
 
 
+def _connecting_legs(flights: DataFrame, *columns: str) -> DataFrame:
+    """Operated legs that arrive on their day, with the minutes of their schedule and ``columns``.
+
+    They are written once: arrivals and departures are counted in several ways,
+    and each would find the current versions of all records again.
+    """
+    legs = current_operated_legs(flights).where("sched_arr_time >= sched_dep_time")
+    return deliver_table(flights.sparkSession, legs.select(
+        "carrier", "flight_date", "origin", "dest", clock_minutes("sched_arr_time").alias("arr_min"),
+        clock_minutes("sched_dep_time").alias("dep_min"), *columns), "connecting-legs")
+
+
 def _meetings(legs: DataFrame, min_connect: int, max_connect: int, arr_other: list[Column], dep_other: list[Column]) -> DataFrame:
     """Pairs of an arriving and a later departing leg per (airport, carrier), counted
     minute by minute. A departure meets only the 20-minute arrival buckets of its window."""
@@ -125,9 +138,7 @@ def connecting_itineraries(flights: DataFrame, min_connect: int = MIN_CONNECT,
     markets, an airport's arrivals from (or departures to) another airport are
     one row per day with their minutes.
     """
-    legs = (current_operated_legs(flights)
-            .where(F.col("sched_arr_time").isNotNull() & (F.col("sched_arr_time") >= F.col("sched_dep_time")))
-            .withColumn("arr_min", clock_minutes("sched_arr_time")).withColumn("dep_min", clock_minutes("sched_dep_time")))
+    legs = _connecting_legs(flights)
     back = _meetings(legs, min_connect, max_connect, [F.col("origin").alias("other0")], [F.col("dest").alias("other0")])
     connections = (_meetings(legs, min_connect, max_connect, [], []).union(back.withColumn("n", -F.col("n")))
                    .groupBy("airport", "carrier").agg(F.sum("n").alias("connections")).where("connections > 0"))
@@ -164,9 +175,8 @@ def missed_connections(flights: DataFrame, min_connect: int = MIN_CONNECT, max_c
     Connections without both delays are left out. Of equally recent versions of a flight, the
     greatest in the order of the columns selected here counts.
     """
-    legs = (current_operated_legs(flights.select(*NATURAL_KEY, "loaded_at", "src_file", "cancelled", "dest", "sched_arr_time", "arr_delay", "dep_delay"))
-            .where("sched_arr_time >= sched_dep_time")
-            .withColumns({"arr_min": clock_minutes("sched_arr_time"), "dep_min": clock_minutes("sched_dep_time")}))
+    legs = _connecting_legs(flights.select(*NATURAL_KEY, "loaded_at", "src_file", "cancelled", "dest", "sched_arr_time", "arr_delay", "dep_delay"),
+                            "arr_delay", "dep_delay")
     back = _outcomes(legs, min_connect, max_connect, True).withColumns({"connections": -F.col("connections"), "missed": -F.col("missed")})
     return (_outcomes(legs, min_connect, max_connect, False).union(back).groupBy("airport", "carrier")
             .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")).where("connections > 0")

@@ -17,6 +17,7 @@ from airtally.functions.parsing import cancelled_flag, non_empty
 from airtally.operators.lookup import sized_broadcast
 from airtally.operators.versions import latest_per_key
 from airtally.schema import NATURAL_KEY
+from airtally.sinks.delivery import deliver_table
 from airtally.sources.tables import read_table
 
 LATE = 15
@@ -47,6 +48,15 @@ def timed_legs(flights: DataFrame) -> DataFrame:
             .withColumn("arrives", F.col("departs") + F.when(flown == 0, DAY).otherwise(flown)))
 
 
+def day_of(minutes: str) -> Column:
+    return F.floor(F.col(minutes) / DAY)
+
+
+def answered_days(departs: str) -> Column:
+    """One row for each day whose trips a leg answers: its own and the one before."""
+    return F.explode(F.array(day_of(departs), day_of(departs) - 1))
+
+
 def earliest_arrivals(asked: DataFrame, legs: DataFrame) -> DataFrame:
     """The distinct trips ``asked`` (``origin, dest, ready``) with ``arrival``: the earliest
     one of the ``legs`` that leave from then on, within a day. Trips without one are left out.
@@ -54,11 +64,9 @@ def earliest_arrivals(asked: DataFrame, legs: DataFrame) -> DataFrame:
     Trips and legs of an airport pair and day stand in one line by time; going back in time, the
     earliest arrival so far answers each trip. No trip is paired with the legs.
     """
-    day = lambda minutes: F.floor(F.col(minutes) / DAY)
-    # A leg also answers trips of the day before.
     offers = legs.groupBy("origin", "dest", "departs").agg(F.min("arrives").alias("arrives")).select(
-        "origin", "dest", F.explode(F.array(day("departs"), day("departs") - 1)).alias("day"), F.col("departs").alias("at"), "arrives")
-    line = offers.unionByName(asked.select("origin", "dest", day("ready").alias("day"), F.col("ready").alias("at")).distinct()
+        "origin", "dest", answered_days("departs").alias("day"), F.col("departs").alias("at"), "arrives")
+    line = offers.unionByName(asked.select("origin", "dest", day_of("ready").alias("day"), F.col("ready").alias("at")).distinct()
                               .withColumn("arrives", F.lit(None).cast("bigint")))
     later = Window.partitionBy("origin", "dest", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (line.withColumn("arrival", F.min("arrives").over(later)).where("arrives is null and arrival is not null")
@@ -69,19 +77,25 @@ def rebook_cancelled_flights(flights: DataFrame, change: int = CHANGE, within: i
     """For every cancelled flight, when a passenger could still arrive: on a direct flight of any
     carrier, and with one stop of ``change`` minutes or more. Null if nothing arrives ``within``
     so many minutes (a day at most) of the cancelled departure."""
-    legs = timed_legs(current_flights(flights, ["cancelled", "dest", "sched_arr_time"]).where("origin <> dest"))
+    # Trips and stops are looked up in the legs many times, so these are written once.
+    legs = deliver_table(flights.sparkSession, timed_legs(
+        current_flights(flights, ["cancelled", "dest", "sched_arr_time"]).where("origin <> dest")), "timed-legs")
     gone = F.coalesce(cancelled_flag(), F.lit(False))
     cancelled, usable = legs.where(gone), legs.where(~gone).select("origin", "dest", "departs", "arrives")
     trips = cancelled.select("origin", "dest", F.col("departs").alias("ready")).distinct()
     direct = earliest_arrivals(trips, usable)
 
-    # The earliest arrival at each stop leaves the most flights on, so it alone is followed.
-    routes = usable.select("origin", "dest").distinct()
-    stops = earliest_arrivals(trips.select("origin", "ready").distinct().join(routes, "origin"), usable)
-    onward = (trips.join(stops.withColumnRenamed("dest", "stop"), ["origin", "ready"])
-              .where((F.col("stop") != F.col("dest")) & (F.col("arrival") + change < F.col("ready") + within))
-              .join(routes.withColumnRenamed("origin", "stop"), ["stop", "dest"])
-              .select("origin", "dest", "ready", "stop", (F.col("arrival") + change).alias("again")))
+    # The earliest arrival at each stop leaves the most flights on, so it alone is followed. Only
+    # airports with a flight on the day in question or the next are looked up.
+    served = usable.select("origin", "dest", answered_days("departs").alias("day")).distinct()
+    asked = trips.select("origin", "ready", day_of("ready").alias("day")).distinct().join(served, ["origin", "day"])
+    stops = earliest_arrivals(asked.select("origin", "dest", "ready"), usable)
+    onward = deliver_table(flights.sparkSession, (
+        trips.join(stops.withColumnRenamed("dest", "stop"), ["origin", "ready"])
+        .where((F.col("stop") != F.col("dest")) & (F.col("arrival") + change < F.col("ready") + within))
+        .withColumn("again", F.col("arrival") + change).withColumn("day", day_of("again"))
+        .join(served.withColumnRenamed("origin", "stop"), ["stop", "dest", "day"], "left_semi")
+        .select("origin", "dest", "ready", "stop", "again")), "onward-trips")
     second = earliest_arrivals(onward.select(F.col("stop").alias("origin"), "dest", F.col("again").alias("ready")), usable)
     one_stop = (onward.join(second.select(F.col("origin").alias("stop"), "dest", F.col("ready").alias("again"), "arrival"), ["stop", "dest", "again"])
                 .groupBy("origin", "dest", "ready").agg(F.min("arrival").alias("one_stop")))

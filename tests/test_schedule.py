@@ -121,3 +121,18 @@ def test_tours_equal_plain_counting(spark, one_in):
     planes = spark.createDataFrame([("N1",)], "tail_num string")
     got = {tuple(r.tour): r.aircraft_days for r in schedule.frequent_aircraft_tours(flights_of(spark, rows), planes, one_in).collect()}
     assert got == {t: n for t, n in counts.items() if n * one_in >= len(days)}
+
+
+def test_rebooking_looks_up_only_airports_served_around_that_day(spark, monkeypatch):
+    """Made-up flights: A is linked with ten airports, with eight of them only in another month."""
+    def leg(month, origin, dest, leaves, cancelled="0"):
+        return record(month=month, origin=origin, dest=dest, sched_dep_time=leaves, sched_arr_time=leaves + 100, cancelled=cancelled)
+
+    rows = [leg(1, "A", "Z", 800, "1"), leg(1, "A", "B", 900), leg(1, "B", "Z", 1100), leg(1, "A", "C", 901)]
+    rows += [leg(5, "A", f"X{i}", 910 + i) for i in range(8)] + [leg(5, "C", "Z", 1200)]
+    asked_for = []
+    earliest = schedule.earliest_arrivals
+    monkeypatch.setattr(schedule, "earliest_arrivals", lambda asked, legs: asked_for.append(asked.count()) or earliest(asked, legs))
+    got = schedule.rebook_cancelled_flights(flights_of(spark, rows)).collect()
+    assert [(r.direct_arrival, r.one_stop_arrival.isoformat()) for r in got] == [(None, "2008-01-01T12:00:00")]
+    assert asked_for == [1, 2, 1]  # the trip itself, its stops, and the ways on from them
