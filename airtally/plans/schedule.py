@@ -57,48 +57,42 @@ def answered_days(departs: str) -> Column:
     return F.explode(F.array(day_of(departs), day_of(departs) - 1))
 
 
-def earliest_arrivals(asked: DataFrame, legs: DataFrame) -> DataFrame:
-    """The distinct trips ``asked`` (``origin, dest, ready``) with ``arrival``: the earliest
-    one of the ``legs`` that leave from then on, within a day. Trips without one are left out.
+def timetable(legs: DataFrame) -> DataFrame:
+    """The ``legs`` that answer trips of a day, one row per airport pair: ``origin, dest, day, offers``.
+    ``offers`` has each minute of departure once, with its earliest arrival, so it is bounded by the minutes of two days."""
+    return (legs.groupBy("origin", "dest", "departs").agg(F.min("arrives").alias("arrives"))
+            .select("origin", "dest", answered_days("departs").alias("day"), F.struct("departs", "arrives").alias("offer"))
+            .groupBy("origin", "dest", "day").agg(F.collect_list("offer").alias("offers")))
 
-    Trips and legs of an airport pair and day stand in one line by time; going back in time, the
-    earliest arrival so far answers each trip. No trip is paired with the legs.
-    """
-    offers = legs.groupBy("origin", "dest", "departs").agg(F.min("arrives").alias("arrives")).select(
-        "origin", "dest", answered_days("departs").alias("day"), F.col("departs").alias("at"), "arrives")
-    line = offers.unionByName(asked.select("origin", "dest", day_of("ready").alias("day"), F.col("ready").alias("at")).distinct()
-                              .withColumn("arrives", F.lit(None).cast("bigint")))
-    later = Window.partitionBy("origin", "dest", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (line.withColumn("arrival", F.min("arrives").over(later)).where("arrives is null and arrival is not null")
-            .select("origin", "dest", F.col("at").alias("ready"), "arrival"))
+
+def earliest_arrivals(asked: DataFrame, offers: str) -> DataFrame:
+    """The trips ``asked`` with ``arrival``: the earliest one among their ``offers`` that leave
+    from ``ready`` on. Trips without one are left out."""
+    still = F.filter(offers, lambda leg: leg["departs"] >= F.col("ready"))
+    return (asked.withColumn("arrival", F.array_min(F.transform(still, lambda leg: leg["arrives"])))
+            .where("arrival is not null").drop(offers))
 
 
 def rebook_cancelled_flights(flights: DataFrame, change: int = CHANGE, within: int = DAY) -> DataFrame:
     """For every cancelled flight, when a passenger could still arrive: on a direct flight of any
     carrier, and with one stop of ``change`` minutes or more. Null if nothing arrives ``within``
     so many minutes (a day at most) of the cancelled departure."""
-    # Trips and stops are looked up in the legs many times, so these are written once.
+    # Trips and stops are looked up in the legs three times, so legs and timetable are written once.
     legs = deliver_table(flights.sparkSession, timed_legs(
         current_flights(flights, ["cancelled", "dest", "sched_arr_time"]).where("origin <> dest")), "timed-legs")
     gone = F.coalesce(cancelled_flag(), F.lit(False))
-    cancelled, usable = legs.where(gone), legs.where(~gone).select("origin", "dest", "departs", "arrives")
-    trips = cancelled.select("origin", "dest", F.col("departs").alias("ready")).distinct()
-    direct = earliest_arrivals(trips, usable)
-
-    # The earliest arrival at each stop leaves the most flights on, so it alone is followed. Only
-    # airports with a flight on the day in question or the next are looked up.
-    served = usable.select("origin", "dest", answered_days("departs").alias("day")).distinct()
-    asked = trips.select("origin", "ready", day_of("ready").alias("day")).distinct().join(served, ["origin", "day"])
-    stops = earliest_arrivals(asked.select("origin", "dest", "ready"), usable)
-    onward = deliver_table(flights.sparkSession, (
-        trips.join(stops.withColumnRenamed("dest", "stop"), ["origin", "ready"])
-        .where((F.col("stop") != F.col("dest")) & (F.col("arrival") + change < F.col("ready") + within))
-        .withColumn("again", F.col("arrival") + change).withColumn("day", day_of("again"))
-        .join(served.withColumnRenamed("origin", "stop"), ["stop", "dest", "day"], "left_semi")
-        .select("origin", "dest", "ready", "stop", "again")), "onward-trips")
-    second = earliest_arrivals(onward.select(F.col("stop").alias("origin"), "dest", F.col("again").alias("ready")), usable)
-    one_stop = (onward.join(second.select(F.col("origin").alias("stop"), "dest", F.col("ready").alias("again"), "arrival"), ["stop", "dest", "again"])
-                .groupBy("origin", "dest", "ready").agg(F.min("arrival").alias("one_stop")))
+    cancelled = legs.where(gone)
+    offered = deliver_table(flights.sparkSession, timetable(legs.where(~gone)), "timetable")
+    trips = cancelled.select("origin", "dest", F.col("departs").alias("ready"), day_of("departs").alias("day")).distinct()
+    direct = earliest_arrivals(trips.join(offered, ["origin", "dest", "day"], "left"), "offers")
+
+    # The earliest arrival at each stop leaves the most flights on, so it alone is followed.
+    stops = earliest_arrivals(trips.join(offered.withColumnRenamed("dest", "stop"), ["origin", "day"]).where("stop <> dest"), "offers")
+    onward = (stops.where(F.col("arrival") + change < F.col("ready") + within)
+              .select("origin", "dest", "stop", F.col("ready").alias("departs"), (F.col("arrival") + change).alias("ready"))
+              .withColumn("day", day_of("ready"))
+              .join(offered.withColumnRenamed("origin", "stop"), ["stop", "dest", "day"]))
+    one_stop = earliest_arrivals(onward, "offers").groupBy("origin", "dest", "departs").agg(F.min("arrival").alias("one_stop"))
 
     def moment(minutes: str) -> Column:
         kept = F.when(F.col(minutes) <= F.col("departs") + within, F.col(minutes))
@@ -106,7 +100,7 @@ def rebook_cancelled_flights(flights: DataFrame, change: int = CHANGE, within: i
 
     trip = ["origin", "dest", "departs"]
     return (cancelled.join(direct.select("origin", "dest", F.col("ready").alias("departs"), F.col("arrival").alias("direct")), trip, "left")
-            .join(one_stop.withColumnRenamed("ready", "departs"), trip, "left")
+            .join(one_stop, trip, "left")
             .select(*NATURAL_KEY, "dest", moment("direct"), moment("one_stop")))
 
 

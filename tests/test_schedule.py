@@ -136,3 +136,10 @@ def test_rebooking_looks_up_only_airports_served_around_that_day(spark, monkeypa
     got = schedule.rebook_cancelled_flights(flights_of(spark, rows)).collect()
     assert [(r.direct_arrival, r.one_stop_arrival.isoformat()) for r in got] == [(None, "2008-01-01T12:00:00")]
     assert asked_for == [1, 2, 1]  # the trip itself, its stops, and the ways on from them
+
+
+def test_timetable_has_one_row_a_day_and_each_minute_once(spark):
+    """Made-up legs: many flights of an airport pair leave in the same two minutes."""
+    legs = spark.range(400).selectExpr("'A' AS origin", "'B' AS dest", "1440 + id % 2 AS departs", "1500 + id AS arrives")
+    got = {r.day: sorted(tuple(o) for o in r.offers) for r in schedule.timetable(legs).collect()}
+    assert got == {0: [(1440, 1500), (1441, 1501)], 1: [(1440, 1500), (1441, 1501)]}
