@@ -112,19 +112,17 @@ def _connecting_legs(flights: DataFrame, *columns: str) -> DataFrame:
 
 
 def _meetings(legs: DataFrame, min_connect: int, max_connect: int, arr_other: list[Column], dep_other: list[Column]) -> DataFrame:
-    """Pairs of an arriving and a later departing leg per (airport, carrier), counted
-    minute by minute. A departure meets only the 20-minute arrival buckets of its window."""
+    """Pairs of an arriving and a later departing leg per (airport, carrier), counted minute
+    by minute: each minute's departures meet the sum of the arrivals in their window."""
     day = ["carrier", "flight_date", "airport", *[f"other{i}" for i in range(len(arr_other))]]
-    arr = (legs.select("carrier", "flight_date", F.col("dest").alias("airport"), *arr_other, "arr_min")
-           .groupBy(*day, "arr_min").agg(F.count(F.lit(1)).alias("n_arr"))
-           .withColumn("bucket", F.floor(F.col("arr_min") / _BUCKET)))
-    dep = (legs.select("carrier", "flight_date", F.col("origin").alias("airport"), *dep_other, "dep_min")
-           .groupBy(*day, "dep_min").agg(F.count(F.lit(1)).alias("n_dep")))
-    lo = F.floor((F.col("dep_min") - max_connect) / _BUCKET)
-    hi = F.floor((F.col("dep_min") - min_connect) / _BUCKET)
-    return (arr.join(dep.withColumn("bucket", F.explode(F.sequence(lo, hi))), [*day, "bucket"])
-            .where((F.col("dep_min") - F.col("arr_min")).between(min_connect, max_connect))
-            .groupBy("airport", "carrier").agg(F.sum(F.col("n_arr") * F.col("n_dep")).alias("n")))
+    arr = legs.select("carrier", "flight_date", F.col("dest").alias("airport"), *arr_other, F.col("arr_min").alias("at"),
+                      F.lit(1).alias("arrives"), F.lit(0).alias("leaves"))
+    dep = legs.select("carrier", "flight_date", F.col("origin").alias("airport"), *dep_other, F.col("dep_min").alias("at"),
+                      F.lit(0).alias("arrives"), F.lit(1).alias("leaves"))
+    minutes = arr.union(dep).groupBy(*day, "at").agg(F.sum("arrives").alias("arrives"), F.sum("leaves").alias("leaves"))
+    before = Window.partitionBy(*day).orderBy("at").rangeBetween(-max_connect, -min_connect)
+    return (minutes.withColumn("met", F.sum("arrives").over(before)).where("leaves > 0 and met > 0")
+            .groupBy("airport", "carrier").agg(F.sum(F.col("leaves") * F.col("met")).alias("n")))
 
 
 def connecting_itineraries(flights: DataFrame, min_connect: int = MIN_CONNECT,

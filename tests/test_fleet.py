@@ -45,3 +45,12 @@ def test_missed_connections_worked_by_hand(spark):
     rows = [arrival(1, "AAA", 45), arrival(2, "BBB", 60), arrival(3, "DDD", None), departure(4, "AAA", -5), departure(5, "CCC", 0), departure(6, "CCC", -10)]
     # From AAA (10:45) both flights to CCC are reached. From BBB (11:00) the one at 11:00 is, those at 10:55 and 10:50 are not.
     assert [tuple(r) for r in fleet.missed_connections(flights_of(spark, rows)).collect()] == [("HUB", "AA", 5, 2, 0.4)]
+
+
+def test_counting_connections_multiplies_no_leg(spark):
+    """Made-up legs; none is copied for the arrivals that it may meet."""
+    legs = spark.createDataFrame([("AA", 1, "A", "B", 500, 400), ("AA", 1, "B", "C", 700, 540), ("AA", 1, "B", "D", 900, 681)],
+                                 "carrier string, flight_date int, origin string, dest string, arr_min int, dep_min int")
+    met = fleet._meetings(legs, 40, 180, [], [])
+    assert [tuple(r) for r in met.collect()] == [("B", "AA", 1)]
+    assert "explode" not in met._jdf.queryExecution().optimizedPlan().toString()
