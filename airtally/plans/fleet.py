@@ -96,7 +96,8 @@ def aircraft_rotation_breaks(flights: DataFrame, planes: DataFrame) -> DataFrame
 # next leg's scheduled departure.
 MIN_CONNECT = 40
 MAX_CONNECT = 180
-_BUCKET = 20
+# Arrivals stand in buckets as long as the window, so a departure looks into two.
+_BUCKET = MAX_CONNECT - MIN_CONNECT
 
 
 def _connecting_legs(flights: DataFrame, *columns: str) -> DataFrame:

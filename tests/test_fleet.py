@@ -54,3 +54,7 @@ def test_counting_connections_multiplies_no_leg(spark):
     met = fleet._meetings(legs, 40, 180, [], [])
     assert [tuple(r) for r in met.collect()] == [("B", "AA", 1)]
     assert "explode" not in met._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_departures_look_into_two_buckets_of_arrivals():
+    assert (fleet.MAX_CONNECT - fleet.MIN_CONNECT) / fleet._BUCKET <= 1
