@@ -208,8 +208,9 @@ def late_landed_records(flights: DataFrame) -> DataFrame:
 # --- de-duplication and current versions -------------------------------------
 
 def dedupe_flight_records(flights: DataFrame) -> DataFrame:
-    """Distinct rows over all columns (nulls equal)."""
-    return flights.distinct()
+    """Distinct rows over all columns (nulls equal). Repeats are rare, so rows are dealt
+    out first: looking for repeats while reading would only keep every row in memory."""
+    return flights.repartition(*flights.columns).distinct()
 
 
 def upsert_current_flights(flights: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -110,3 +110,12 @@ def test_stored_months_are_read_by_partition(spark, sf0001):
     filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
     for column in ("year", "month", "slot"):
         assert re.search(rf"{column}#\d+ = {months[0][column]}\)", filters)
+
+
+@pytest.mark.parametrize("result", [records.dedupe_flight_records])
+def test_rows_are_compared_after_they_move_once(spark, odd, result):
+    """Tasks that read the records keep no rows to compare: both steps of the grouping stand above the only exchange by a key."""
+    found = result(read_table(spark, odd, "flights"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning", 1)
+    assert above.count("Aggregate") == 2 and "Aggregate" not in below and "hashpartitioning" not in below
