@@ -253,6 +253,12 @@ def _publish(spark: SparkSession, store: str, months: list[tuple]) -> None:
     spark.createDataFrame(months, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/published")
 
 
+def _merged_by_day(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current version of each flight. Rows are dealt out by flight day before they
+    are compared, so they move once, and a task that reads them holds no sorted copy."""
+    return upsert_current_flights(current.unionByName(batch).repartition("year", "month", "day"))
+
+
 def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge landed records into a persistent current-flights table.
 
@@ -271,9 +277,8 @@ def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame)
     merge = 1 + max((m["merge"] for m in published), default=0)
     slots = dict.fromkeys(months, 0) | {(m["year"], m["month"]): 1 - m["slot"] for m in current}
     second = [f"{year}-{month}" for (year, month), slot in slots.items() if slot]
-    merged = upsert_current_flights(batch, _stored_months(spark, store, current))
+    merged = _merged_by_day(_stored_months(spark, store, current), batch)
     (merged.withColumn("slot", F.concat_ws("-", "year", "month").isin(second).cast("int"))
-     .hint("rebalance", "year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "slot").parquet(f"{store}/flights"))
     _publish(spark, store, [(*month, slot, merge) for month, slot in slots.items()])

@@ -112,7 +112,7 @@ def test_stored_months_are_read_by_partition(spark, sf0001):
         assert re.search(rf"{column}#\d+ = {months[0][column]}\)", filters)
 
 
-@pytest.mark.parametrize("result", [records.dedupe_flight_records])
+@pytest.mark.parametrize("result", [records.dedupe_flight_records, lambda f: records._merged_by_day(f.limit(0), f)])
 def test_rows_are_compared_after_they_move_once(spark, odd, result):
     """Tasks that read the records keep no rows to compare: both steps of the grouping stand above the only exchange by a key."""
     found = result(read_table(spark, odd, "flights"))
