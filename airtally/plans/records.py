@@ -223,24 +223,29 @@ def upsert_current_flights(flights: DataFrame, current: DataFrame | None = None)
     return latest_per_key(rows, NATURAL_KEY)
 
 
-# The persistent table keeps up to two copies of a month, in slots 0 and 1.
+# The persistent table keeps up to two whole copies of a month, in slots 0 and 1. Late
+# records wait in slots of their own after these, until they are worth a new copy:
+# when they come to this share of the month's rows, or fill all their slots.
+LATE_SHARE = 0.25
+LATE_SLOTS = range(2, 10)
 STORE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("slot", T.IntegerType())])
-PUBLISHED_SCHEMA = "year int, month int, slot int, merge bigint"
+PUBLISHED_SCHEMA = "year int, month int, slot int, merge bigint, landed bigint"
 
 
 def _published(spark: SparkSession, store: str) -> list[Row]:
-    """The slot that holds the current copy of each month; none before the first merge."""
+    """The slots that make up each month now, with the records landed in each; none before the first merge."""
     try:
         log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{store}/published")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    return log.groupBy("year", "month").agg(F.max_by("slot", "merge").alias("slot"), F.max("merge").alias("merge")).collect()
+    last = log.groupBy("year", "month").agg(F.max("merge").alias("merge"))
+    return log.join(last, ["year", "month", "merge"]).select(log.columns).orderBy("year", "month", "slot").collect()
 
 
 def _stored_months(spark: SparkSession, store: str, months: list[Row]) -> DataFrame:
-    """The rows of published months, reading only their partitions."""
+    """The rows of published slots, reading only their partitions."""
     if not months:
         return spark.createDataFrame([], RECORD_SCHEMA)
     wanted = reduce(or_, [(F.col("year") == m["year"]) & (F.col("month") == m["month"]) & (F.col("slot") == m["slot"])
@@ -249,7 +254,7 @@ def _stored_months(spark: SparkSession, store: str, months: list[Row]) -> DataFr
 
 
 def _publish(spark: SparkSession, store: str, months: list[tuple]) -> None:
-    """Make the written months current, all at once: one file, moved into place when complete."""
+    """Make the written slots current, all at once: one file, moved into place when complete."""
     spark.createDataFrame(months, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/published")
 
 
@@ -259,34 +264,56 @@ def _merged_by_day(current: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert_current_flights(current.unionByName(batch).repartition("year", "month", "day"))
 
 
+def _next_slot(held: list[Row], landed: int) -> int:
+    """Where newly landed records of a month go: 0 or 1 for a new whole copy, else a free slot for late records."""
+    if not held:
+        return 0
+    whole, *late = sorted(held, key=lambda m: m["slot"])
+    if len(late) == len(LATE_SLOTS) or landed + sum(m["landed"] for m in late) >= LATE_SHARE * whole["landed"]:
+        return 1 - whole["slot"]
+    return min(set(LATE_SLOTS) - {m["slot"] for m in late})
+
+
 def merge_into_current_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge landed records into a persistent current-flights table.
 
     The table is partitioned by (year, month), which are natural-key columns,
-    so a batch reads and rewrites only its own months. A merged month goes to
-    the slot that does not hold its current copy, and becomes current when the
+    so a batch touches only its own months. A month that gets many records is
+    merged into a new whole copy. A few late ones are kept beside the copy
+    and meet it when the table is read, so that they do not cause the month to
+    be written again. Nothing current is overwritten: new slots count once the
     whole merge is published. A merge that stops before that changes nothing,
     and running it again gives the same table.
     """
     batch = batch.select(*RECORD_COLUMN_NAMES).where(key_complete())
-    months = {(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()}
-    if not months:
+    landed = {(r["year"], r["month"]): r["count"] for r in batch.groupBy("year", "month").count().collect()}
+    if not landed:
         return
     published = _published(spark, store)
-    current = [m for m in published if (m["year"], m["month"]) in months]
     merge = 1 + max((m["merge"] for m in published), default=0)
-    slots = dict.fromkeys(months, 0) | {(m["year"], m["month"]): 1 - m["slot"] for m in current}
-    second = [f"{year}-{month}" for (year, month), slot in slots.items() if slot]
-    merged = _merged_by_day(_stored_months(spark, store, current), batch)
-    (merged.withColumn("slot", F.concat_ws("-", "year", "month").isin(second).cast("int"))
+    held = {month: [m for m in published if (m["year"], m["month"]) == month] for month in landed}
+    slots = {month: _next_slot(held[month], n) for month, n in landed.items()}
+    renewed = [m for month, slot in slots.items() if slot not in LATE_SLOTS for m in held[month]]
+    name = F.concat_ws("-", "year", "month")
+    slot_of = F.coalesce(*[F.when(name.isin([f"{y}-{m}" for (y, m), s in slots.items() if s == slot]), F.lit(slot))
+                           for slot in sorted(set(slots.values()))])
+    (_merged_by_day(_stored_months(spark, store, renewed), batch).withColumn("slot", slot_of)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "slot").parquet(f"{store}/flights"))
-    _publish(spark, store, [(*month, slot, merge) for month, slot in slots.items()])
+    kept = [(m["year"], m["month"], m["slot"], merge, m["landed"])
+            for month, slot in slots.items() if slot in LATE_SLOTS for m in held[month]]
+    written = [(*month, slot, merge, landed[month] + (0 if slot in LATE_SLOTS else sum(m["landed"] for m in held[month])))
+               for month, slot in slots.items()]
+    _publish(spark, store, kept + written)
 
 
 def read_current_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current flights as last published."""
-    return _stored_months(spark, store, _published(spark, store))
+    """The current flights as last published: late records meet the whole copy of their month here."""
+    published = _published(spark, store)
+    with_late = {(m["year"], m["month"]) for m in published if m["slot"] in LATE_SLOTS}
+    whole, split = (_stored_months(spark, store, [m for m in published if ((m["year"], m["month"]) in with_late) == late])
+                    for late in (False, True))
+    return whole.unionByName(upsert_current_flights(split.repartition("year", "month", "day"))) if with_late else whole
 
 
 OUTCOME_COLUMNS = ["arr_time", "arr_delay", "cancelled", "cancel_code", "diverted"]

@@ -98,6 +98,20 @@ def test_a_merge_that_stops_before_publishing_changes_nothing(spark, sf0001, mon
     assert rows_of_spark(records.read_current_store(spark, store)) == rows_of_spark(records.upsert_current_flights(flights))
 
 
+def test_a_few_late_records_do_not_rewrite_their_month(spark, sf0001):
+    """Late records are kept beside the month's copy until they are many; the table is the same all along."""
+    flights = read_table(spark, sf0001, "flights").where("year = 2007 AND month = 3")
+    store = fresh_dir(spark, "t-late")
+    late = flights.where("flight_num % 10 = 0").withColumn("loaded_at", F.expr("loaded_at + INTERVAL 400 DAYS")).withColumn("arr_delay", F.lit(7))
+    landed, slots = flights, []
+    for batch in (flights, late.where("day < 16"), late.where("day >= 16"), flights):
+        records.merge_into_current_store(spark, store, batch)
+        landed = landed.union(batch)
+        slots.append([m["slot"] for m in records._published(spark, store)])
+        assert rows_of_spark(records.read_current_store(spark, store)) == rows_of_spark(records.upsert_current_flights(landed))
+    assert slots == [[0], [0, 2], [0, 2, 3], [1]]
+
+
 def test_stored_months_are_read_by_partition(spark, sf0001):
     store = fresh_dir(spark, "t-pruned")
     records.merge_into_current_store(spark, store, read_table(spark, sf0001, "flights"))
